@@ -48,16 +48,18 @@ def seconds_to_micros(seconds: float) -> int:
 
 
 def parse_epoch_seconds(text) -> Column:
-    """Timestamp from decimal epoch-seconds text, exact to the microsecond; NULL if not a number."""
-    t = F.trim(_c(text))
+    """Timestamp from decimal epoch-seconds text, exact to the microsecond; NULL if the
+    text is not a plain decimal number (no surrounding blanks)."""
+    t = _c(text)
     dec = F.when(t.rlike(DECIMAL_PATTERN), t).try_cast("decimal(24,6)")
     return F.timestamp_micros((dec * F.lit(MICROS)).try_cast("bigint"))
 
 
-def parse_int(text) -> Column:
-    """Integer from text after trimming white space; NULL if it is not an integer."""
-    t = F.trim(_c(text))
-    return F.when(t.rlike(INTEGER_PATTERN), t).try_cast("int")
+def parse_int(text, dtype: str = "int") -> Column:
+    """Integer from text after trimming surrounding white space; NULL if it is not an
+    integer or does not fit ``dtype``."""
+    t = F.regexp_replace(_c(text), r"^\s+|\s+$", "")
+    return F.when(t.rlike(INTEGER_PATTERN), t).try_cast(dtype)
 
 
 def epoch_seconds_text(ts) -> Column:

@@ -268,3 +268,190 @@ ROLLING_RISK_SQL = (
 DRIVING_STATUS_SQL = _RISK + " SELECT * FROM ds"
 DANGEROUS_VEHICLES_SQL = _RISK + " SELECT * FROM ds WHERE dangerous_driving"
 DANGEROUS_VEHICLES_CORRECTED_SQL = _RISK_C + " SELECT * FROM ds WHERE dangerous_driving"
+
+
+# ---------------------------------------------------------------- sources, lookups, ingest
+
+import uuid  # noqa: E402
+
+from roadwatch.operators import dashboard as D  # noqa: E402
+from roadwatch.operators import enrich as E  # noqa: E402
+from roadwatch.plans import ingest as I  # noqa: E402
+from roadwatch.plans import replay as RP  # noqa: E402
+from roadwatch.plans import reports as RE  # noqa: E402
+from roadwatch.sources import feed as FD  # noqa: E402
+from roadwatch.sources import kvstore as KV  # noqa: E402
+from roadwatch.sources import roads as RD  # noqa: E402
+from roadwatch.sources.results import ResultsStore, publish_table, read_table, LIST_SCHEMAS  # noqa: E402
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's outputs under the cluster's shared checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+    return os.path.join(root, "roadwatch", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def parse_messages_job(spark, data_dir):
+    return FD.parse_messages(table(spark, data_dir, "feed_messages"))
+
+
+def parse_rejects_job(spark, data_dir):
+    return FD.parse_rejects(table(spark, data_dir, "feed_messages"))
+
+
+def decode_kv_job(spark, data_dir):
+    return KV.decode_kv(table(spark, data_dir, "kv_store"))
+
+
+def decode_rejects_job(spark, data_dir):
+    return KV.decode_rejects(table(spark, data_dir, "kv_store"))
+
+
+def encode_kv_job(spark, data_dir):
+    return KV.encode_kv(upsert_readings(_log(spark, data_dir)))
+
+
+def read_roads_job(spark, data_dir):
+    return RD.read_roads(table(spark, data_dir, "world_file"))
+
+
+def _latest_roads(spark, data_dir):
+    return RD.latest_roads(RD.read_roads(table(spark, data_dir, "world_file")))
+
+
+def enrich_with_roads_job(spark, data_dir, *, as_of=REPORT_AS_OF):
+    return E.enrich_with_roads(readings(_log(spark, data_dir), as_of), _latest_roads(spark, data_dir))
+
+
+def road_profile_job(spark, data_dir):
+    return E.road_profile(_latest_roads(spark, data_dir))
+
+
+def vehicle_models_job(spark, data_dir):
+    return E.vehicle_models(_log(spark, data_dir))
+
+
+def ingest_position_feed_job(spark, data_dir, *, out_dir: str | None = None):
+    out = out_dir or work_dir(spark, "ingest")
+    feed = table(spark, data_dir, "feed_messages")
+    return I.ingest_position_feed(feed, os.path.join(out, "store"), os.path.join(out, "quarantine"))
+
+
+def merge_readings_into_store_job(spark, data_dir, *, out_dir: str | None = None):
+    """Seeds a versioned store from the key/value dump, then merges the ingested feed."""
+    out = out_dir or work_dir(spark, "merge")
+    root = os.path.join(out, "store")
+    I.merge_into_store(root, I.store_from_kv(table(spark, data_dir, "kv_store")))
+    new, _ = I.ingest_feed(table(spark, data_dir, "feed_messages"))
+    return I.merge_into_store(root, new)
+
+
+# ---------------------------------------------------------------- dashboard
+
+
+def _results(spark, data_dir):
+    return D.read_result(table(spark, data_dir, "kpi_polls"))
+
+
+def read_result_job(spark, data_dir):
+    return _results(spark, data_dir)
+
+
+def staleness_job(spark, data_dir):
+    return D.staleness(_results(spark, data_dir))
+
+
+def kpi_history_job(spark, data_dir):
+    return D.kpi_history(_results(spark, data_dir))
+
+
+def kpi_range_job(spark, data_dir, *, range_s: float | None = 10.0):
+    return D.kpi_range(_results(spark, data_dir), range_s)
+
+
+def report_view_job(spark, data_dir, *, as_of=REPORT_AS_OF):
+    return D.report_view(over_speed_job(spark, data_dir, as_of=as_of))
+
+
+def preview_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
+    log = _log(spark, data_dir)
+    live = RE.live_frames(log, as_of, rules)
+    hist = RE.historical_frames(log, as_of, rules)
+    n = rules.preview_rows
+    return D.preview(
+        {
+            "list_over_speed": (live["list_over_speed"], "plate", n),
+            "list_collisions_risk": (live["list_collisions_risk"], "plate", n),
+            "list_roads": (hist["list_roads"], "road", n),
+            "list_banned_cars": (hist["list_banned_cars"], "plate", None),
+            "list_dangerous_cars": (S.dangerous_vehicles(hist["list_dangerous_cars"]), "plate", None),
+        }
+    )
+
+
+def publish_table_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    path = os.path.join(out_dir or work_dir(spark, "publish"), "list_roads")
+    publish_table(road_stats_job(spark, data_dir, as_of=as_of), path)
+    return read_table(spark, path, LIST_SCHEMAS["list_roads"])
+
+
+def publish_kpis_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    store = ResultsStore(spark, out_dir or work_dir(spark, "results"))
+    RE.live_report(_log(spark, data_dir), as_of, store=store)
+    return store.read_kpis()
+
+
+def live_report_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    store = ResultsStore(spark, out_dir or work_dir(spark, "results"))
+    return RE.live_report(_log(spark, data_dir), as_of, store=store)
+
+
+def historical_report_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    store = ResultsStore(spark, out_dir or work_dir(spark, "results"))
+    return RE.historical_report(_log(spark, data_dir), as_of, store=store)
+
+
+def refresh_dashboard_results_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    store = ResultsStore(spark, out_dir or work_dir(spark, "results"))
+    return RE.refresh_dashboard_results(_log(spark, data_dir), as_of, store=store)
+
+
+def dashboard_refresh_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    """Refreshes the results, then serves the page from the store and the poll log."""
+    store = ResultsStore(spark, out_dir or work_dir(spark, "results"))
+    RE.refresh_dashboard_results(_log(spark, data_dir), as_of, store=store)
+    return D.dashboard_panels(store, _results(spark, data_dir), as_of)
+
+
+def kpi_timeline_job(spark, data_dir, *, as_of=REPORT_AS_OF):
+    return RP.kpi_timeline(_log(spark, data_dir), as_of)
+
+
+from roadwatch.sources.feed import INGEST_POSITION_FEED_SQL, PARSE_MESSAGES_SQL, PARSE_REJECTS_SQL  # noqa: E402,F401
+from roadwatch.sources.kvstore import DECODE_KV_SQL, DECODE_REJECTS_SQL  # noqa: E402,F401
+from roadwatch.sources.roads import READ_ROADS_SQL, ROAD_LINES_CTE  # noqa: E402,F401
+from roadwatch.operators.enrich import VEHICLE_MODELS_SQL  # noqa: E402,F401
+from roadwatch.operators.dashboard import KPI_HISTORY_SQL, KPI_RANGE_SQL, READ_RESULT_SQL, STALENESS_SQL  # noqa: E402,F401
+
+ENRICH_WITH_ROADS_SQL = (
+    ROAD_LINES_CTE.replace("WITH s AS", "WITH s AS", 1)
+    + ", r AS (" + READINGS_SQL + ") "
+    "SELECT r.plate, r.event_time, r.road, latest.length AS world_length, latest.speed_limit AS world_speed_limit "
+    "FROM r LEFT JOIN latest ON r.road = latest.road_name"
+)
+ROAD_PROFILE_SQL = ROAD_LINES_CTE + (
+    "SELECT road_name, CAST(lanes_f + lanes_b AS INTEGER) AS lanes_total, prob_of_new_car / 1e2 AS p_new_car, "
+    "prob_of_changing_lane / 1e2 AS p_changing_lane, prob_of_collision / 1e2 AS p_collision FROM latest"
+)
+ENCODE_KV_SQL = (
+    "WITH r AS (" + UPSERT_READINGS_SQL + "), u AS (SELECT *, epoch_us(event_time) AS us FROM r) "
+    "SELECT CASE WHEN us % 1000000 = 0 THEN CAST(us // 1000000 AS VARCHAR) "
+    "ELSE CAST(floor(us / 1e6)::BIGINT AS VARCHAR) || '.' || rtrim(lpad(CAST(us - floor(us / 1e6)::BIGINT * 1000000 AS VARCHAR), 6, '0'), '0') END "
+    "|| ' ' || plate AS key, "
+    "coalesce(road, '') || ' ' || coalesce(CAST(lane AS VARCHAR), '') || ' ' || coalesce(CAST(pos AS VARCHAR), '') || ' ' "
+    "|| coalesce(CAST(road_length AS VARCHAR), '') || ' ' || coalesce(CAST(speed_limit AS VARCHAR), '') AS value FROM u"
+)
+REPORT_VIEW_SQL = _FLAGS + " SELECT plate, speed, collision_risk FROM fl WHERE abs(speed) > speed_limit"
+KPI_TIMELINE_SQL = _M + RP.KPI_TIMELINE_SQL_TAIL
