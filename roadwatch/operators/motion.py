@@ -34,7 +34,7 @@ MOTION_COLUMNS = [
 ]
 
 
-def with_previous(readings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def with_previous(readings: DataFrame, hot=None) -> DataFrame:
     """Readings plus ``_us`` and the previous two readings' ``_us``, ``pos``, ``lane`` and
     ``road`` of the same plate (``*_lag1``, ``*_lag2``). ``hot`` is the plate split table
     (``readings.hot_plates``); by default it is derived from ``readings``."""
@@ -42,7 +42,7 @@ def with_previous(readings: DataFrame, hot: DataFrame | None = None) -> DataFram
     return timeline.lag_within(df, ["plate"], "_us", ["_us", "pos", "lane", "road"], depth=2, hot=hot)
 
 
-def previous_readings(readings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def previous_readings(readings: DataFrame, hot=None) -> DataFrame:
     """Per reading: the plate's previous time, position and lane, and the second-previous
     time and position, regardless of road."""
     df = with_previous(readings, hot)
@@ -99,7 +99,7 @@ def _motion_select(df: DataFrame, rules: Rules, prev_speed: bool = False) -> Dat
 
 
 def vehicle_motion(
-    readings: DataFrame, rules: Rules = LITERAL, *, prev_speed: bool = False, hot: DataFrame | None = None
+    readings: DataFrame, rules: Rules = LITERAL, *, prev_speed: bool = False, hot=None
 ) -> DataFrame:
     """One motion row per reading over the whole history; with ``prev_speed``, also the
     speed of the plate's previous reading under the same rules."""
@@ -113,7 +113,7 @@ def motion_since(
     rules: Rules = LITERAL,
     *,
     inclusive: bool = False,
-    hot: DataFrame | None = None,
+    hot=None,
 ) -> DataFrame:
     """Motion rows with event time after ``since_us`` (or at it when ``inclusive``), equal to
     ``vehicle_motion`` restricted to them, computed from the recent readings and each
@@ -146,7 +146,7 @@ def newest_per_plate(rows: DataFrame) -> DataFrame:
     )
 
 
-def live_vehicles(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot: DataFrame | None = None) -> DataFrame:
+def live_vehicles(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
     """Vehicles whose newest reading is under ``rules.live_s`` old, with that motion row.
 
     Only the last ``live_s`` of readings (plus two predecessors per plate) are read, and a

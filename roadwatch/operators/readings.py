@@ -80,7 +80,7 @@ def with_micros(df: DataFrame, col: str = "event_time", name: str = "_us") -> Da
     return df.withColumn(name, micros(col))
 
 
-def hot_plates(log: DataFrame) -> DataFrame:
+def hot_plates(log: DataFrame):
     """Plates to split into time segments for per-plate ordered work, from a scan of the
     log's plate and event_time columns only (see ``timeline.hot_keys``)."""
     from roadwatch.operators import timeline

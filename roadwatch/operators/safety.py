@@ -88,7 +88,7 @@ def is_speeding(rules: Rules = LITERAL) -> Column:
     return F.coalesce(_speed_term(rules, "speed") > F.col("speed_limit"), F.lit(False))
 
 
-def speeding_onsets(recent: DataFrame, rules: Rules = LITERAL, *, hot: DataFrame | None = None) -> DataFrame:
+def speeding_onsets(recent: DataFrame, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
     """Rows where a plate goes from not speeding (or no earlier row among ``recent``) to
     speeding. ``recent`` is the motion inside the ban window."""
     df = recent.select("plate", "event_time", "speed", "speed_limit").withColumns(
@@ -99,7 +99,7 @@ def speeding_onsets(recent: DataFrame, rules: Rules = LITERAL, *, hot: DataFrame
     return lagged.where(onset).select("plate", "event_time", "speed", "speed_limit")
 
 
-def ban_window(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot: DataFrame | None = None) -> DataFrame:
+def ban_window(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
     """Motion rows of the ban window (event time at or after ``as_of - ban_window_s``)."""
     since = to_micros(as_of) - seconds_to_micros(rules.ban_window_s)
     return motion_since(log, as_of, since, rules, inclusive=True, hot=hot)
@@ -125,7 +125,7 @@ def _risk_window(rules: Rules) -> tuple[int, int]:
     return -seconds_to_micros(rules.risk_window_s), -seconds_to_micros(rules.risk_gap_s)
 
 
-def risk_events(rows: DataFrame, rules: Rules = LITERAL, *, hot: DataFrame | None = None) -> DataFrame:
+def risk_events(rows: DataFrame, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
     """Adds ``risk_counter`` (0-3): one each for speed over ``safe_speed``, acceleration
     over ``safe_acceleration``, and a lane flag here while some row of the same plate in
     the previous window (``risk_window_s`` back to ``risk_gap_s`` back) has one too."""
@@ -148,7 +148,7 @@ def risk_events(rows: DataFrame, rules: Rules = LITERAL, *, hot: DataFrame | Non
     return flagged.withColumn("risk_counter", counter.cast("int")).drop("_flags_before", "_n_before")
 
 
-def rolling_risk(rows: DataFrame, rules: Rules = LITERAL, *, hot: DataFrame | None = None) -> DataFrame:
+def rolling_risk(rows: DataFrame, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
     """Adds ``risk_counter``, ``risk_i`` (sum of risk counters over the previous window,
     NULL when it is empty) and ``dangerous_driving`` (``risk_i >= risk_min_score``)."""
     lower, upper = _risk_window(rules)
@@ -166,7 +166,7 @@ def rolling_risk(rows: DataFrame, rules: Rules = LITERAL, *, hot: DataFrame | No
     )
 
 
-def risk_rows(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot: DataFrame | None = None) -> DataFrame:
+def risk_rows(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
     """Motion rows of the risk lookback (event time after ``as_of - risk_lookback_s``)."""
     since = to_micros(as_of) - seconds_to_micros(rules.risk_lookback_s)
     return motion_since(log, as_of, since, rules, hot=hot)

@@ -8,28 +8,30 @@ a segment boundary (the last rows, or a running total) is carried into the next
 segment as a few "ghost" rows, so a segment's window sees exactly what a whole-key
 window would.
 
-Hot keys are those with more than ``segmentRows`` rows and more than
-``1 / maxHotKeys`` of all rows, so there are fewer than ``maxHotKeys`` of them: their
-statistics are broadcast with that absolute bound. Everything stays lazy and inside
-one plan; the key statistics reuse the input's shuffle.
+Hot keys are the (at most ``maxHotKeys``) heaviest keys with more than ``segmentRows``
+rows. Finding them is one small job whose bounded result is broadcast; when no key is
+hot the helpers fall back to a plain per-key window with no extra steps.
 
 Tuning (session conf):
 
 * ``roadwatch.timeline.segmentRows`` (default 1,000,000) - target rows per segment.
-* ``roadwatch.timeline.maxHotKeys`` (default 100,000) - bound on split keys.
+* ``roadwatch.timeline.maxHotKeys`` (default 100,000, at most 1,000,000) - bound on split keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SEGMENT_ROWS_CONF = "roadwatch.timeline.segmentRows"
 MAX_HOT_KEYS_CONF = "roadwatch.timeline.maxHotKeys"
 DEFAULT_SEGMENT_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 100_000
+MAX_HOT_KEYS_CEILING = 1_000_000
 
 _LONG_MIN = -(2**63)
 
@@ -38,37 +40,50 @@ def _setting(df: DataFrame, key: str, default: int) -> int:
     return int(df.sparkSession.conf.get(key, str(default)))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], order) -> DataFrame:
-    """Keys to split, with their order range and segment count (at most maxHotKeys rows).
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys to split: ``frame`` holds ``_hk<i>`` (key columns), ``_lo``, ``_hi`` (order
+    range) and ``_nseg`` (segment count) for ``count`` keys."""
+
+    frame: DataFrame
+    count: int
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], order) -> HotKeys:
+    """Keys with more than ``segmentRows`` rows, the heaviest ``maxHotKeys`` of them.
 
     ``order`` is a column name or expression. Any table with the key's rows works as the
     source (say, the raw log rather than a derived table): segments only need to be a
     fixed, monotone function of (key, order) shared by every row of one computation, so
-    callers compute this once and pass it to several steps.
+    callers compute this once and pass it to several steps. This runs one small job (a
+    grouped count and a top-k) and keeps the bounded result as a local table.
     """
     rows = _setting(df, SEGMENT_ROWS_CONF, DEFAULT_SEGMENT_ROWS)
-    max_hot = _setting(df, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
+    # The top-k keeps a bounded queue of this size per task, hence the ceiling.
+    max_hot = min(_setting(df, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS), MAX_HOT_KEYS_CEILING)
     o = F.col(order) if isinstance(order, str) else order
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(o).alias("_lo"),
-        F.max(o).alias("_hi"),
+    stats = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(o).cast("long").alias("_lo"), F.max(o).cast("long").alias("_hi"))
+        .where(F.col("_n") > F.lit(rows))
     )
-    total = stats.agg(F.sum("_n")).scalar()
-    hot = stats.where((F.col("_n") > F.lit(rows)) & (F.col("_n") > total / F.lit(max_hot)))
-    return hot.select(
-        *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)],
-        F.col("_lo").cast("long").alias("_lo"),
-        F.col("_hi").cast("long").alias("_hi"),
-        F.ceil(F.col("_n") / F.lit(rows)).cast("long").alias("_nseg"),
+    top = stats.orderBy(F.col("_n").desc()).limit(max_hot).collect()
+    key_fields = df.select(*keys).schema.fields
+    schema = T.StructType(
+        [T.StructField(f"_hk{i}", f.dataType) for i, f in enumerate(key_fields)]
+        + [T.StructField(c, T.LongType()) for c in ("_lo", "_hi", "_nseg")]
     )
+    data = [tuple(r[k] for k in keys) + (r["_lo"], r["_hi"], -(-r["_n"] // rows)) for r in top]
+    return HotKeys(df.sparkSession.createDataFrame(data, schema), len(data))
 
 
-def with_segments(df: DataFrame, keys: Sequence[str], order: str, hot: DataFrame) -> DataFrame:
+def with_segments(df: DataFrame, keys: Sequence[str], order: str, hot: HotKeys) -> DataFrame:
     """Adds ``_seg`` (0 for ordinary keys) and ``_hot``. The segment is a monotone
     function of (key, order), so rows and shifted probe points agree on it."""
+    if hot.count == 0:
+        return df.withColumns({"_seg": F.lit(0).cast("long"), "_hot": F.lit(False)})
     cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
-    joined = df.join(F.broadcast(hot), cond, "left")
+    joined = df.join(F.broadcast(hot.frame), cond, "left")
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     raw = F.floor((F.col(order).cast("double") - F.col("_lo")) / span * F.col("_nseg"))
     seg = F.least(F.greatest(raw, F.lit(0)), F.col("_nseg") - 1)
@@ -85,13 +100,18 @@ def lag_within(
     depth: int = 2,
     *,
     name: str = "{col}_lag{k}",
-    hot: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """For every row, ``cols`` of the 1st..``depth``-th preceding row of the same key
     in ``order`` (which must be unique within a key). NULL where there is none."""
     payload = [order] + [c for c in cols if c != order]
     if hot is None:
         hot = hot_keys(df, keys, order)
+    if hot.count == 0:
+        w = Window.partitionBy(*keys).orderBy(order)
+        return df.select(
+            "*", *[F.lag(c, k).over(w).alias(name.format(col=c, k=k)) for c in cols for k in range(1, depth + 1)]
+        )
     base = with_segments(df, keys, order, hot).withColumn("_ghost", F.lit(False))
 
     # The last `depth` rows of every hot segment; a partial group limit keeps this small
@@ -132,7 +152,7 @@ def running_sum(
     order: str,
     values: dict[str, Column],
     *,
-    hot: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Adds, for each name in ``values``, the inclusive running sum of that expression
     (NULL counting as 0) per key in ``order`` (unique within a key)."""
@@ -141,8 +161,9 @@ def running_sum(
     if hot is None:
         hot = hot_keys(src, keys, order)
     base = with_segments(src, keys, order, hot).withColumn("_kind", F.lit(1))
-    ghosts = _prefix_ghosts(base.where("_hot"), keys, names)
-    rows = base.unionByName(ghosts, allowMissingColumns=True)
+    rows = base
+    if hot.count:
+        rows = base.unionByName(_prefix_ghosts(base.where("_hot"), keys, names), allowMissingColumns=True)
     w = (
         Window.partitionBy(*keys, "_seg")
         .orderBy("_kind", order)
@@ -165,7 +186,7 @@ def sum_between(
     upper: int,
     *,
     count_name: str = "n_between",
-    hot: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """For every row with order value ``o``: for each name in ``values``, the sum of that
     expression (NULL as 0) over rows of the same key with order in ``[o + lower,
@@ -204,9 +225,11 @@ def sum_between(
     all_names = names + ["_n"]
     # Probes carry zero values, so totals over all hot rows give every segment that holds
     # a probe (even one without data) the totals of the segments before it.
-    ghosts = _prefix_ghosts(seg.where(F.col("_hot")), keys, all_names)
-    ghosts = ghosts.withColumn("_o", F.lit(_LONG_MIN)).withColumn("_kind", F.lit(-1))
-    full = seg.unionByName(ghosts, allowMissingColumns=True)
+    full = seg
+    if hot.count:
+        ghosts = _prefix_ghosts(seg.where(F.col("_hot")), keys, all_names)
+        ghosts = ghosts.withColumn("_o", F.lit(_LONG_MIN)).withColumn("_kind", F.lit(-1))
+        full = seg.unionByName(ghosts, allowMissingColumns=True)
     w = (
         Window.partitionBy(*keys, "_seg")
         .orderBy("_o", "_kind")

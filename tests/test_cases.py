@@ -208,7 +208,7 @@ def test_sum_between_matches_brute_force(spark, segment_rows):
     from roadwatch.operators import timeline
 
     spark.conf.set("roadwatch.timeline.segmentRows", segment_rows)
-    spark.conf.set("roadwatch.timeline.maxHotKeys", "1000000000")
+    spark.conf.set("roadwatch.timeline.maxHotKeys", "100000")
     try:
         pts = [(k % 3, (k * 37) % 200, (k * 13) % 5) for k in range(300)]
         pts = list({(a, b): (a, b, c) for a, b, c in pts}.values())
