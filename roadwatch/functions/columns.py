@@ -58,7 +58,7 @@ def parse_epoch_seconds(text) -> Column:
 def parse_int(text, dtype: str = "int") -> Column:
     """Integer from text after trimming surrounding white space; NULL if it is not an
     integer or does not fit ``dtype``."""
-    t = F.regexp_replace(_c(text), r"^\s+|\s+$", "")
+    t = F.btrim(_c(text), F.lit(" \t\r\n"))
     return F.when(t.rlike(INTEGER_PATTERN), t).try_cast(dtype)
 
 

@@ -110,7 +110,7 @@ def lane_order_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 def live_counts_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
     """One row with the four live counts and the freshness stamp."""
     live = M.live_vehicles(_log(spark, data_dir), as_of, rules)
-    return ST.live_counts(live, S.collision_flags(live, rules))
+    return ST.live_counts(S.flag_live_set(live, rules))
 
 
 def n_roads_job(spark, data_dir, *, as_of=REPORT_AS_OF):
@@ -377,8 +377,10 @@ def report_view_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 
 def preview_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
     log = _log(spark, data_dir)
-    live = RE.live_frames(log, as_of, rules)
-    hist = RE.historical_frames(log, as_of, rules)
+    hot = hot_plates(log)
+    recent = RE.recent_motion(log, as_of, rules, hot=hot)
+    live = RE.live_frames(log, as_of, rules, hot=hot, recent=recent)
+    hist = RE.historical_frames(log, as_of, rules, hot=hot, recent=recent)
     n = rules.preview_rows
     return D.preview(
         {

@@ -105,12 +105,18 @@ def ban_window(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> Da
     return motion_since(log, as_of, since, rules, inclusive=True, hot=hot)
 
 
-def speeding_bans(log: DataFrame, as_of, rules: Rules = LITERAL) -> DataFrame:
+def speeding_bans(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
     """Banned plates at ``as_of`` straight from the reading log."""
-    hot = hot_plates(log)
+    hot = hot_plates(log) if hot is None else hot
     return banned_vehicles(speeding_onsets(ban_window(log, as_of, rules, hot=hot), rules, hot=hot), rules)
 
 
+def bans_from(recent: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
+    """Banned plates from motion rows covering at least the ban window before ``as_of``."""
+    window = trailing(recent, as_of, rules.ban_window_s, inclusive=True)
+    return banned_vehicles(speeding_onsets(window, rules, hot=hot), rules)
+
+
 def banned_vehicles(onsets: DataFrame, rules: Rules = LITERAL) -> DataFrame:
     """Plates with at least ``ban_min_onsets`` onsets; recomputed at each as_of, so a ban
     lapses once the onsets leave the window."""
@@ -172,17 +178,30 @@ def risk_rows(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> Dat
     return motion_since(log, as_of, since, rules, hot=hot)
 
 
-def driving_status(log: DataFrame, as_of, rules: Rules = LITERAL) -> DataFrame:
+def status_span_s(rules: Rules = LITERAL) -> float:
+    """Seconds of motion that the verdicts of live rows depend on: a live row's window
+    reaches ``risk_window_s`` back, and so do the windows of the rows inside it."""
+    return min(rules.risk_lookback_s, rules.live_s + 2 * rules.risk_window_s)
+
+
+def driving_status_from(recent: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
+    """Driving status from motion rows covering at least ``status_span_s`` before ``as_of``
+    (rows older than the span are ignored)."""
+    since = to_micros(as_of) - seconds_to_micros(status_span_s(rules))
+    rows = recent.where(micros("event_time") > F.lit(since))
+    scored = rolling_risk(rows, rules, hot=hot)
+    return newest_per_plate(trailing(scored, as_of, rules.live_s)).select(*RISK_COLUMNS)
+
+
+def driving_status(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
     """Every live vehicle with its newest risk score and verdict.
 
     The verdict of a live row depends on rows up to two risk windows earlier, so only
     ``live_s + 2 * risk_window_s`` of readings (within the lookback) are scored.
     """
-    span = min(rules.risk_lookback_s, rules.live_s + 2 * rules.risk_window_s)
-    since = to_micros(as_of) - seconds_to_micros(span)
-    hot = hot_plates(log)
-    scored = rolling_risk(motion_since(log, as_of, since, rules, hot=hot), rules, hot=hot)
-    return newest_per_plate(trailing(scored, as_of, rules.live_s)).select(*RISK_COLUMNS)
+    since = to_micros(as_of) - seconds_to_micros(status_span_s(rules))
+    hot = hot_plates(log) if hot is None else hot
+    return driving_status_from(motion_since(log, as_of, since, rules, hot=hot), as_of, rules, hot=hot)
 
 
 def dangerous_vehicles(status: DataFrame) -> DataFrame:
@@ -193,6 +212,19 @@ def live_flags(log: DataFrame, as_of, rules: Rules = LITERAL) -> DataFrame:
     return collision_flags(live_vehicles(log, as_of, rules), rules)
 
 
+def flag_live_set(live: DataFrame, rules: Rules = LITERAL) -> DataFrame:
+    """Every live row with ``collision_risk`` (NULL for rows without a speed, which take
+    no part in the lane order) in one window pass, so counts need no second scan."""
+    w = Window.partitionBy("road", "lane", F.col("speed").isNull()).orderBy(
+        F.col("pos").asc_nulls_first(), F.col("plate")
+    )
+    cols = {"prev_pos": F.lag("pos").over(w), "prev_speed": F.lag("speed").over(w)}
+    if rules.reverse_looks_ahead:
+        cols.update({"next_pos": F.lead("pos").over(w), "next_speed": F.lead("speed").over(w)})
+    risk = F.when(F.col("speed").isNotNull(), collision_risk_column(rules))
+    return live.withColumns(cols).withColumn("collision_risk", risk).select(*MOTION_COLUMNS, "collision_risk")
+
+
 # Reference SQL (DuckDB), built on the motion CTE ``m`` of roadwatch.operators.motion.
 LIVE_CTE = (
     ", live AS (SELECT * FROM m WHERE event_time > TIMESTAMPTZ '{as_of}' - INTERVAL 60 SECOND "

@@ -8,28 +8,18 @@ from pyspark.sql import functions as F
 from roadwatch.rules import LITERAL, Rules
 
 
-def live_counts(live: DataFrame, flags: DataFrame) -> DataFrame:
-    """One row: n_roads, n_vehicles, n_collision_risks, n_over_speed and freshness.
-
-    The live set and its flagged candidates are tagged and unioned so one aggregate
-    produces every count; an empty live set gives zeros and a NULL freshness.
-    """
-    tagged = live.select("road", "plate", "event_time", F.lit(None).cast("boolean").alias("_risk"),
-                         F.lit(None).cast("boolean").alias("_fast"), F.lit(True).alias("_live"))
-    flagged = flags.select(
-        F.lit(None).cast("string").alias("road"),
-        F.lit(None).cast("string").alias("plate"),
-        F.lit(None).cast("timestamp").alias("event_time"),
-        F.col("collision_risk").alias("_risk"),
-        (F.abs(F.col("speed")) > F.col("speed_limit")).alias("_fast"),
-        F.lit(False).alias("_live"),
-    )
-    both = tagged.unionByName(flagged)
-    return both.agg(
-        F.count_distinct(F.when(F.col("_live"), F.col("road"))).cast("long").alias("n_roads"),
-        F.count_distinct(F.when(F.col("_live"), F.col("plate"))).cast("long").alias("n_vehicles"),
-        F.count_if(F.coalesce(F.col("_risk"), F.lit(False))).cast("long").alias("n_collision_risks"),
-        F.count_if(F.coalesce(F.col("_fast"), F.lit(False))).cast("long").alias("n_over_speed"),
+def live_counts(flagged_live: DataFrame) -> DataFrame:
+    """One row: n_roads, n_vehicles, n_collision_risks, n_over_speed and freshness, from
+    the live set with its flags (``safety.flag_live_set``) in a single aggregate; an empty
+    live set gives zeros and a NULL freshness."""
+    candidate = F.col("speed").isNotNull()
+    return flagged_live.agg(
+        F.count_distinct("road").cast("long").alias("n_roads"),
+        F.count_distinct("plate").cast("long").alias("n_vehicles"),
+        F.count_if(F.coalesce(F.col("collision_risk"), F.lit(False))).cast("long").alias("n_collision_risks"),
+        F.count_if(candidate & F.coalesce(F.abs(F.col("speed")) > F.col("speed_limit"), F.lit(False)))
+        .cast("long")
+        .alias("n_over_speed"),
         F.max("event_time").alias("freshness"),
     )
 

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions.columns import to_micros, ts_micros
+from roadwatch.functions.columns import seconds_to_micros, to_micros, ts_micros
 from roadwatch.operators import motion as M
 from roadwatch.operators import safety as S
 from roadwatch.operators import stats as ST
@@ -21,28 +21,38 @@ from roadwatch.rules import LITERAL, Rules
 from roadwatch.sources.results import COUNT_NAMES, RESULT_NAMES, ResultsStore
 
 
-def live_frames(log: DataFrame, as_of, rules: Rules = LITERAL) -> dict[str, DataFrame]:
-    """Live set, flags, both live lists and the one-row count table."""
-    live = M.live_vehicles(log, as_of, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    flags = S.collision_flags(live, rules)
+def recent_motion(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
+    """Motion rows covering every live-side result (live set, bans, driving status)."""
+    span = max(rules.live_s, rules.ban_window_s, S.status_span_s(rules))
+    since = to_micros(as_of) - seconds_to_micros(span)
+    return M.motion_since(log, as_of, since, rules, inclusive=True, hot=hot)
+
+
+def live_frames(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None, recent: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Live set with flags, both live lists and the one-row count table."""
+    hot = hot_plates(log) if hot is None else hot
+    recent = recent_motion(log, as_of, rules, hot=hot) if recent is None else recent
+    flagged = S.flag_live_set(M.live_from_motion(recent, as_of, rules), rules).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = flagged.where(F.col("speed").isNotNull())
     return {
-        "live": live,
-        "list_over_speed": S.over_speed(flags),
-        "list_collisions_risk": S.collision_risks(flags),
-        "counts": ST.live_counts(live, flags),
+        "live": flagged,
+        "list_over_speed": S.over_speed(candidates),
+        "list_collisions_risk": S.collision_risks(candidates),
+        "counts": ST.live_counts(flagged),
     }
 
 
-def historical_frames(log: DataFrame, as_of, rules: Rules = LITERAL) -> dict[str, DataFrame]:
+def historical_frames(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None, recent: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four historical lists."""
-    hot = hot_plates(log)
+    hot = hot_plates(log) if hot is None else hot
+    recent = recent_motion(log, as_of, rules, hot=hot) if recent is None else recent
     stored = readings(log, as_of)
     history = M.vehicle_motion(stored, rules, prev_speed=rules.accidents_on_stop, hot=hot)
     return {
         "top_100": ST.top_vehicles(ST.roads_per_vehicle(stored), rules.top_k),
-        "list_banned_cars": S.speeding_bans(log, as_of, rules),
+        "list_banned_cars": S.bans_from(recent, as_of, rules, hot=hot),
         "list_roads": ST.road_stats(history, rules),
-        "list_dangerous_cars": S.driving_status(log, as_of, rules),
+        "list_dangerous_cars": S.driving_status_from(recent, as_of, rules, hot=hot),
     }
 
 
@@ -120,12 +130,15 @@ def refresh_dashboard_results(log: DataFrame, as_of, rules: Rules = LITERAL, *,
         return store.spark.createDataFrame([], "result string, n_rows bigint, value bigint, stamp timestamp")
     snapshot = store.new_snapshot(snapshot_id)
     previous = store.read_kpis()
-    frames = live_frames(log, as_of, rules)
+    hot = hot_plates(log)
+    recent = recent_motion(log, as_of, rules, hot=hot).persist(StorageLevel.MEMORY_AND_DISK)
+    frames = live_frames(log, as_of, rules, hot=hot, recent=recent)
     store.write_list(snapshot, "list_over_speed", frames["list_over_speed"])
     store.write_list(snapshot, "list_collisions_risk", frames["list_collisions_risk"])
     store.write_kpis(snapshot, kpi_rows(frames["counts"], previous))
     frames["live"].unpersist()
-    for name, df in historical_frames(log, as_of, rules).items():
+    for name, df in historical_frames(log, as_of, rules, hot=hot, recent=recent).items():
         store.write_list(snapshot, name, df)
+    recent.unpersist()
     store.commit(snapshot)
     return store.summary(snapshot)

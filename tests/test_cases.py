@@ -190,7 +190,7 @@ def test_staleness_rounds_half_to_even(spark):
 def test_empty_input(spark):
     log = make_log(spark, [("080", -500, 1)]).where("false")
     live = M.live_vehicles(log, AS_OF)
-    row = ST.live_counts(live, S.collision_flags(live)).collect()[0]
+    row = ST.live_counts(S.flag_live_set(live)).collect()[0]
     assert (row["n_roads"], row["n_vehicles"], row["n_collision_risks"], row["n_over_speed"]) == (0, 0, 0, 0)
     assert row["freshness"] is None
 
