@@ -165,3 +165,10 @@ def dashboard_panels(store, results: DataFrame, as_of, rules: Rules = LITERAL) -
             F.lit(None).cast("long").alias("age_s"),
         )
     )
+
+
+def page(rows: DataFrame, order, page_no: int, rules: Rules = LITERAL, page_rows: int = 20) -> DataFrame:
+    """One page of a displayed table (``page_no`` from 1) in ``order``, with ``ord``."""
+    ranked = ordinal(rows, order if isinstance(order, (list, tuple)) else [order])
+    lo = (page_no - 1) * page_rows
+    return ranked.where((F.col("ord") > lo) & (F.col("ord") <= lo + page_rows))
