@@ -79,8 +79,10 @@ def _flags(spark, data_dir, as_of, rules):
 
 
 def lane_neighbours_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    live = M.live_vehicles(_log(spark, data_dir), as_of, LITERAL)
-    return S.lane_neighbours(live, LITERAL).select(*M.MOTION_COLUMNS, "prev_pos", "prev_speed")
+    log = _log(spark, data_dir)
+    live = M.live_vehicles(log, as_of, LITERAL)
+    hot = S.lane_hot_keys(log, as_of)
+    return S.lane_neighbours(live, LITERAL, hot=hot).select(*M.MOTION_COLUMNS, "prev_pos", "prev_speed")
 
 
 def collision_flags_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
@@ -109,8 +111,9 @@ def lane_order_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 
 def live_counts_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
     """One row with the four live counts and the freshness stamp."""
-    live = M.live_vehicles(_log(spark, data_dir), as_of, rules)
-    return ST.live_counts(S.flag_live_set(live, rules))
+    log = _log(spark, data_dir)
+    live = M.live_vehicles(log, as_of, rules)
+    return ST.live_counts(S.flag_live_set(live, rules, hot=S.lane_hot_keys(log, as_of, rules)))
 
 
 def n_roads_job(spark, data_dir, *, as_of=REPORT_AS_OF):

@@ -25,20 +25,32 @@ def _speed_term(rules: Rules, col: str) -> Column:
     return F.abs(F.col(col)) if rules.absolute_speed else F.col(col)
 
 
-def lane_neighbours(live: DataFrame, rules: Rules = LITERAL) -> DataFrame:
+def lane_neighbours(live: DataFrame, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
     """Live rows that have a speed, each with the position and speed of the vehicle just
     behind it in the same road and lane (``prev_pos``, ``prev_speed``) and, when
     ``rules.reverse_looks_ahead``, of the one just ahead (``next_pos``, ``next_speed``).
 
     Road and lane NULLs form their own groups; order is position then plate, NULLs first.
-    The live set has one row per plate, so each group is bounded by the vehicles on it.
+    A (road, lane) with very many live vehicles is split into position ranges
+    (``hot``: ``lane_hot_keys``), so a jammed road is not one task.
     """
     candidates = live.where(F.col("speed").isNotNull())
-    w = Window.partitionBy("road", "lane").orderBy(F.col("pos").asc_nulls_first(), F.col("plate"))
-    cols = {"prev_pos": F.lag("pos").over(w), "prev_speed": F.lag("speed").over(w)}
-    if rules.reverse_looks_ahead:
-        cols.update({"next_pos": F.lead("pos").over(w), "next_speed": F.lead("speed").over(w)})
-    return candidates.withColumns(cols)
+    leads = 1 if rules.reverse_looks_ahead else 0
+    shifted = timeline.neighbours_within(
+        candidates, ["road", "lane"], "pos", ["pos", "plate"], ["pos", "speed"], lags=1, leads=leads, hot=hot
+    )
+    renamed = {"pos_lag1": "prev_pos", "speed_lag1": "prev_speed", "pos_lead1": "next_pos", "speed_lead1": "next_speed"}
+    return shifted.withColumnsRenamed({k: v for k, v in renamed.items() if k in shifted.columns})
+
+
+def lane_hot_keys(log: DataFrame, as_of, rules: Rules = LITERAL):
+    """(road, lane) groups to split for the lane order, judged from the log's readings of
+    the live span (a pruned scan of three columns)."""
+    upto = to_micros(as_of)
+    recent = log.where(
+        (micros("event_time") <= F.lit(upto)) & (micros("event_time") > F.lit(upto - seconds_to_micros(rules.live_s)))
+    )
+    return timeline.hot_keys(recent, ["road", "lane"], "pos")
 
 
 def collision_risk_column(rules: Rules = LITERAL) -> Column:
@@ -60,9 +72,9 @@ def collision_risk_column(rules: Rules = LITERAL) -> Column:
     return F.coalesce(behind, F.lit(False)) | F.coalesce(ahead, F.lit(False))
 
 
-def collision_flags(live: DataFrame, rules: Rules = LITERAL) -> DataFrame:
+def collision_flags(live: DataFrame, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
     """Every live vehicle with a speed, with its ``collision_risk`` flag."""
-    flagged = lane_neighbours(live, rules).withColumn("collision_risk", collision_risk_column(rules))
+    flagged = lane_neighbours(live, rules, hot=hot).withColumn("collision_risk", collision_risk_column(rules))
     return flagged.select(*MOTION_COLUMNS, "collision_risk")
 
 
@@ -209,20 +221,15 @@ def dangerous_vehicles(status: DataFrame) -> DataFrame:
 
 
 def live_flags(log: DataFrame, as_of, rules: Rules = LITERAL) -> DataFrame:
-    return collision_flags(live_vehicles(log, as_of, rules), rules)
+    return collision_flags(live_vehicles(log, as_of, rules), rules, hot=lane_hot_keys(log, as_of, rules))
 
 
-def flag_live_set(live: DataFrame, rules: Rules = LITERAL) -> DataFrame:
+def flag_live_set(live: DataFrame, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
     """Every live row with ``collision_risk`` (NULL for rows without a speed, which take
-    no part in the lane order) in one window pass, so counts need no second scan."""
-    w = Window.partitionBy("road", "lane", F.col("speed").isNull()).orderBy(
-        F.col("pos").asc_nulls_first(), F.col("plate")
-    )
-    cols = {"prev_pos": F.lag("pos").over(w), "prev_speed": F.lag("speed").over(w)}
-    if rules.reverse_looks_ahead:
-        cols.update({"next_pos": F.lead("pos").over(w), "next_speed": F.lead("speed").over(w)})
-    risk = F.when(F.col("speed").isNotNull(), collision_risk_column(rules))
-    return live.withColumns(cols).withColumn("collision_risk", risk).select(*MOTION_COLUMNS, "collision_risk")
+    no part in the lane order)."""
+    flagged = collision_flags(live, rules, hot=hot)
+    idle = live.where(F.col("speed").isNull()).select(*MOTION_COLUMNS, F.lit(None).cast("boolean").alias("collision_risk"))
+    return flagged.unionByName(idle)
 
 
 # Reference SQL (DuckDB), built on the motion CTE ``m`` of roadwatch.operators.motion.

@@ -266,3 +266,72 @@ def _prefix_ghosts(hot_rows: DataFrame, keys: Sequence[str], names: Sequence[str
         .withColumn("_kind", F.lit(0))
         .withColumn("_hot", F.lit(True))
     )
+
+
+def neighbours_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    split: str,
+    order: Sequence[str],
+    cols: Sequence[str],
+    *,
+    lags: int = 1,
+    leads: int = 0,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Lag and lead of ``cols`` per key in ``order`` (ascending, NULLs first; a total
+    order within a key whose first column is the numeric ``split``). Adds
+    ``<col>_lag<k>`` and ``<col>_lead<k>``.
+
+    Hot keys are cut into ranges of ``split``; the last rows of earlier segments and the
+    first rows of later ones are carried in as ghost rows, which sort into place by
+    ``order`` itself, so every segment sees the neighbours a whole-key window would.
+    """
+    asc = [F.col(c).asc_nulls_first() for c in order]
+    desc = [F.col(c).desc_nulls_last() for c in order]
+    names = [f"{c}_lag{k}" for c in cols for k in range(1, lags + 1)] + [
+        f"{c}_lead{k}" for c in cols for k in range(1, leads + 1)
+    ]
+
+    def shifted(w):
+        return [F.lag(c, k).over(w) for c in cols for k in range(1, lags + 1)] + [
+            F.lead(c, k).over(w) for c in cols for k in range(1, leads + 1)
+        ]
+
+    if hot is None:
+        hot = hot_keys(df, keys, split)
+    if hot.count == 0:
+        w = Window.partitionBy(*keys).orderBy(*asc)
+        return df.select("*", *[e.alias(n) for e, n in zip(shifted(w), names)])
+    payload = list(dict.fromkeys([*order, *cols]))
+    base = with_segments(df, keys, split, hot).withColumn("_ghost", F.lit(False))
+    hot_rows = base.where("_hot").select(*keys, "_seg", *payload)
+    along = Window.partitionBy(*keys).orderBy("_seg", *asc)
+    ghosts = []
+    for depth, last_first, shift in ((lags, desc, F.lag), (leads, asc, F.lead)):
+        if depth == 0:
+            continue
+        edge = hot_rows.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_seg").orderBy(*last_first)))
+        edge = edge.where(F.col("_r") <= depth)
+        # Along the edges in key order, the rows next to a segment's outermost edge row are
+        # the nearest rows of the neighbouring segments.
+        outer = F.lag("_seg").over(along) if shift is F.lag else F.lead("_seg").over(along)
+        carried = edge.select(
+            *keys, "_seg", outer.alias("_other"),
+            *[shift(F.struct(*payload), k).over(along).alias(f"_c{k}") for k in range(1, depth + 1)],
+        ).where(F.col("_other").isNull() | (F.col("_other") != F.col("_seg")))
+        ghosts.append(
+            carried.select(*keys, "_seg", F.explode(F.array(*[f"_c{k}" for k in range(1, depth + 1)])).alias("_g"))
+            .where(F.col("_g").isNotNull())
+            .select(*keys, "_seg", "_g.*")
+            .withColumn("_ghost", F.lit(True))
+        )
+    rows = base
+    for g in ghosts:
+        rows = rows.unionByName(g, allowMissingColumns=True)
+    w = Window.partitionBy(*keys, "_seg").orderBy(*asc)
+    return (
+        rows.select("*", *[e.alias(n) for e, n in zip(shifted(w), names)])
+        .where(~F.col("_ghost"))
+        .drop("_seg", "_hot", "_ghost")
+    )

@@ -244,3 +244,28 @@ def test_readings_filter_reaches_the_scan(spark):
     log = J.table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "position_log")
     plan = readings(log, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(event_time), LessThanOrEqual(event_time" in plan
+
+
+@pytest.mark.parametrize("segment_rows", ["2", "1000000"])
+def test_neighbours_within_matches_brute_force(spark, segment_rows):
+    from roadwatch.operators import timeline
+
+    spark.conf.set("roadwatch.timeline.segmentRows", segment_rows)
+    spark.conf.set("roadwatch.timeline.maxHotKeys", "100000")
+    try:
+        rows = [(k % 2, None if k % 11 == 0 else (k * 7) % 40, f"p{k:03d}", float(k)) for k in range(120)]
+        df = spark.createDataFrame(rows, "g long, pos int, plate string, v double")
+        hot = timeline.hot_keys(df, ["g"], "pos")
+        assert (hot.count > 0) == (segment_rows == "2")
+        got = {
+            r["plate"]: (r["v_lag1"], r["v_lead1"])
+            for r in timeline.neighbours_within(df, ["g"], "pos", ["pos", "plate"], ["v"], lags=1, leads=1, hot=hot).collect()
+        }
+        for g in (0, 1):
+            seq = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+            for i, r in enumerate(seq):
+                want = (seq[i - 1][3] if i > 0 else None, seq[i + 1][3] if i + 1 < len(seq) else None)
+                assert got[r[2]] == want
+    finally:
+        spark.conf.unset("roadwatch.timeline.segmentRows")
+        spark.conf.unset("roadwatch.timeline.maxHotKeys")

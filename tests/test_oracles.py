@@ -68,7 +68,12 @@ SEGMENTED = [
     "vehicle_motion_corrected",
     "previous_readings",
     "live_vehicles",
+    "lane_neighbours",
+    "collision_flags",
+    "collision_risks_corrected",
     "over_speed",
+    "over_speed_corrected",
+    "live_counts",
     "road_stats_corrected",
     "speeding_onsets",
     "rolling_risk",
