@@ -1,8 +1,9 @@
 """Batch ingest of the raw feed into the reading store, and merges into a stored store.
 
 The store is a Parquet table of typed readings, one row per ``(plate, event_time)``.
-Rejected messages go to a quarantine table with their reason. Both writes replace the
-target, so re-running an ingest gives the same store.
+Rejected messages go to a quarantine table with their reason. Every write is a new
+version folder (see ``sources.versions``) and readers take the newest, so re-running an
+ingest gives the same store and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.sources.feed import parse_feed
 from roadwatch.sources.kvstore import decode_kv
+from roadwatch.sources.versions import children, committed, write_new
 
 STORE_COLUMNS = ["event_time", "road", "plate", "lane", "pos", "road_length", "speed_limit"]
 
@@ -34,13 +36,13 @@ def ingest_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return store, quarantine
 
 
-def ingest_position_feed(feed: DataFrame, store_path: str, quarantine_path: str) -> DataFrame:
-    """Parse, validate, quarantine, deduplicate and write the store; returns the store as
-    written."""
+def ingest_position_feed(feed: DataFrame, store_root: str, quarantine_root: str) -> DataFrame:
+    """Parse, validate, quarantine, deduplicate and write a new store version; returns
+    the store as written."""
     store, quarantine = ingest_feed(feed)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    store.write.mode("overwrite").parquet(store_path)
-    return feed.sparkSession.read.parquet(store_path).select(*STORE_COLUMNS)
+    write_new(quarantine, quarantine_root)
+    path = write_new(store, store_root)
+    return feed.sparkSession.read.parquet(path).select(*STORE_COLUMNS)
 
 
 def merge_readings(store: DataFrame, new: DataFrame) -> DataFrame:
@@ -56,31 +58,21 @@ def store_from_kv(kv: DataFrame) -> DataFrame:
     return decode_kv(kv).where(F.col("event_time").isNotNull() & F.col("plate").isNotNull()).select(*STORE_COLUMNS)
 
 
-def merge_into_store(store_root: str, new: DataFrame, *, version: int | None = None) -> DataFrame:
-    """Merge ``new`` into the versioned store under ``store_root`` (``v=<n>`` folders):
-    reads the newest version, writes the merge as the next one and returns it. A version
-    is never rewritten while it is read, and merging the same batch twice changes no
-    row."""
+def merge_into_store(store_root: str, new: DataFrame) -> DataFrame:
+    """Merge ``new`` into the versioned store under ``store_root``: reads the newest
+    committed version, writes the merge as the next one and returns it. A version is
+    never rewritten while it is read, and merging the same batch twice changes no row."""
     spark = new.sparkSession
     current = latest_version(spark, store_root)
     base = spark.read.parquet(f"{store_root}/v={current}") if current is not None else None
     merged = new.select(*STORE_COLUMNS) if base is None else merge_readings(base, new)
-    nxt = version if version is not None else (0 if current is None else current + 1)
-    merged.write.mode("overwrite").parquet(f"{store_root}/v={nxt}")
-    return spark.read.parquet(f"{store_root}/v={nxt}").select(*STORE_COLUMNS)
+    taken = [int(v) for v in children(spark, store_root, "v=") if v.isdigit()]
+    nxt = max(taken) + 1 if taken else 0
+    path = write_new(merged, store_root, version=str(nxt))
+    return spark.read.parquet(path).select(*STORE_COLUMNS)
 
 
 def latest_version(spark, store_root: str) -> int | None:
-    """Newest ``v=<n>`` folder under ``store_root`` (a directory listing, no data read)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store_root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
+    """Newest committed numbered version under ``store_root`` (a listing, no data read)."""
+    versions = [int(v) for v in committed(spark, store_root, "v=") if v.isdigit()]
     return max(versions) if versions else None

@@ -2,7 +2,7 @@
 
 A refresh writes all its results into a new snapshot folder and commits it last with
 a marker table; readers take the newest committed snapshot, so they never see two
-refreshes mixed. Lists are comma-separated text tables with a header; counts and
+refreshes mixed. Nothing is overwritten or deleted. Lists are comma-separated text tables with a header; counts and
 freshness stamps are one Parquet table. Everything is read back with declared schemas,
 so plates and roads keep their leading zeros and NULL stays NULL.
 """
@@ -10,14 +10,14 @@ so plates and roads keep their leading zeros and NULL stays NULL.
 from __future__ import annotations
 
 import os
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from roadwatch.sources.versions import latest, new_id, write_new
+
 _MOTION_FIELDS = [
     T.StructField("event_time", T.TimestampType()),
     T.StructField("road", T.StringType()),
@@ -83,17 +83,20 @@ KPI_SCHEMA = T.StructType(
 _CSV = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "nullValue": "", "emptyValue": '""'}
 
 
-def publish_table(df: DataFrame, path: str) -> None:
-    """Write a list as a comma-separated table with a header, replacing the previous one."""
-    df.write.mode("overwrite").options(**_CSV).csv(path)
+def publish_table(df: DataFrame, path: str) -> str:
+    """Publish a list under ``path`` as a comma-separated table with a header. Each
+    publication is a new version; readers see only the newest, so it replaces the
+    previous one without deleting anything."""
+    return write_new(df, path, "csv", **_CSV)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A published list with its declared types; empty (typed) when it does not exist."""
-    try:
-        return spark.read.schema(schema).options(**_CSV).csv(path)
-    except AnalysisException:
+    """The newest published version of a list with its declared types; empty (typed)
+    when nothing was published."""
+    newest = latest(spark, path)
+    if newest is None:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).options(**_CSV).csv(newest)
 
 
 class ResultsStore:
@@ -103,23 +106,24 @@ class ResultsStore:
         self.spark = spark
         self.root = root
 
-    def new_snapshot(self, snapshot_id: str | None = None) -> str:
-        """A fresh snapshot id; ids sort in creation order."""
-        return snapshot_id or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    def new_snapshot(self, prefix: str | None = None) -> str:
+        """A fresh snapshot id (after ``prefix`` when given); ids sort in creation order."""
+        return f"{prefix}-{new_id()}" if prefix else new_id()
 
     def _dir(self, snapshot: str) -> str:
         return os.path.join(self.root, "snapshots", snapshot)
 
     def write_list(self, snapshot: str, name: str, df: DataFrame) -> None:
         schema = LIST_SCHEMAS[name]
-        publish_table(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), os.path.join(self._dir(snapshot), name))
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        typed.write.mode("errorifexists").options(**_CSV).csv(os.path.join(self._dir(snapshot), name))
 
     def write_kpis(self, snapshot: str, kpis: DataFrame) -> None:
-        kpis.select("name", "value", "stamp").write.mode("overwrite").parquet(os.path.join(self._dir(snapshot), "kpis"))
+        kpis.select("name", "value", "stamp").write.mode("errorifexists").parquet(os.path.join(self._dir(snapshot), "kpis"))
 
     def commit(self, snapshot: str) -> None:
         marker = self.spark.range(1).select(F.lit(snapshot).alias("snapshot"), F.current_timestamp().alias("committed_at"))
-        marker.write.mode("overwrite").parquet(os.path.join(self._dir(snapshot), "_committed"))
+        marker.write.mode("errorifexists").parquet(os.path.join(self._dir(snapshot), "_committed"))
 
     def snapshots(self) -> DataFrame:
         """Committed snapshot ids."""
@@ -136,7 +140,10 @@ class ResultsStore:
         snapshot = snapshot or self.latest()
         if snapshot is None:
             return self.spark.createDataFrame([], LIST_SCHEMAS[name])
-        return read_table(self.spark, os.path.join(self._dir(snapshot), name), LIST_SCHEMAS[name])
+        try:
+            return self.spark.read.schema(LIST_SCHEMAS[name]).options(**_CSV).csv(os.path.join(self._dir(snapshot), name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], LIST_SCHEMAS[name])
 
     def read_kpis(self, snapshot: str | None = None) -> DataFrame:
         snapshot = snapshot or self.latest()
