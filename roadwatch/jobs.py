@@ -8,16 +8,37 @@ Every function here takes ``(spark, data_dir)`` plus keyword options (``as_of``,
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import seconds_to_micros, to_micros
+from roadwatch.operators import dashboard as D
+from roadwatch.operators import enrich as E
 from roadwatch.operators import motion as M
 from roadwatch.operators import safety as S
 from roadwatch.operators import stats as ST
-from roadwatch.operators.readings import READING_COLUMNS, hot_plates, readings, upsert_readings
+from roadwatch.operators.dashboard import KPI_HISTORY_SQL, KPI_RANGE_SQL, READ_RESULT_SQL, STALENESS_SQL
+from roadwatch.operators.enrich import VEHICLE_MODELS_SQL
+from roadwatch.operators.motion import PREVIOUS_READINGS_SQL, VEHICLE_MOTION_CORRECTED_SQL, VEHICLE_MOTION_SQL
+from roadwatch.operators.readings import READING_COLUMNS, READINGS_SQL, hot_plates, readings, upsert_readings
+from roadwatch.plans import ingest as I
+from roadwatch.plans import replay as RP
+from roadwatch.plans import reports as RE
 from roadwatch.rules import CORRECTED, LITERAL, Rules
+from roadwatch.sources import feed as FD
+from roadwatch.sources import kvstore as KV
+from roadwatch.sources import roads as RD
+from roadwatch.sources.feed import INGEST_POSITION_FEED_SQL, PARSE_MESSAGES_SQL, PARSE_REJECTS_SQL
+from roadwatch.sources.kvstore import DECODE_KV_SQL, DECODE_REJECTS_SQL
+from roadwatch.sources.results import LIST_SCHEMAS, ResultsStore, publish_table, read_table
+from roadwatch.sources.roads import READ_ROADS_SQL, ROAD_LINES_CTE
+
+__all__ = [
+    "DECODE_KV_SQL", "DECODE_REJECTS_SQL", "INGEST_POSITION_FEED_SQL", "KPI_HISTORY_SQL", "KPI_RANGE_SQL",
+    "PARSE_MESSAGES_SQL", "PARSE_REJECTS_SQL", "READ_RESULT_SQL", "READ_ROADS_SQL", "STALENESS_SQL",
+    "VEHICLE_MODELS_SQL", "PREVIOUS_READINGS_SQL",
+]
 
 # The reporting instant used when none is given: the end of the recorded traffic.
 REPORT_AS_OF = "2026-11-06T21:20:00+00:00"
@@ -209,13 +230,6 @@ def dangerous_vehicles_corrected_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 # Each constant states what the job of the same name returns, over views named like the
 # tables; ``{as_of}`` is replaced by an ISO UTC time.
 
-from roadwatch.operators.motion import (  # noqa: E402
-    PREVIOUS_READINGS_SQL,
-    VEHICLE_MOTION_CORRECTED_SQL,
-    VEHICLE_MOTION_SQL,
-)
-from roadwatch.operators.readings import READINGS_SQL  # noqa: E402
-
 _R = "WITH r AS (" + READINGS_SQL + ")"
 _M, _MC = VEHICLE_MOTION_SQL, VEHICLE_MOTION_CORRECTED_SQL
 _LIVE = _M + S.LIVE_CTE
@@ -275,17 +289,7 @@ DANGEROUS_VEHICLES_CORRECTED_SQL = _RISK_C + " SELECT * FROM ds WHERE dangerous_
 
 # ---------------------------------------------------------------- sources, lookups, ingest
 
-import uuid  # noqa: E402
 
-from roadwatch.operators import dashboard as D  # noqa: E402
-from roadwatch.operators import enrich as E  # noqa: E402
-from roadwatch.plans import ingest as I  # noqa: E402
-from roadwatch.plans import replay as RP  # noqa: E402
-from roadwatch.plans import reports as RE  # noqa: E402
-from roadwatch.sources import feed as FD  # noqa: E402
-from roadwatch.sources import kvstore as KV  # noqa: E402
-from roadwatch.sources import roads as RD  # noqa: E402
-from roadwatch.sources.results import ResultsStore, publish_table, read_table, LIST_SCHEMAS  # noqa: E402
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -434,14 +438,9 @@ def kpi_timeline_job(spark, data_dir, *, as_of=REPORT_AS_OF):
     return RP.kpi_timeline(_log(spark, data_dir), as_of)
 
 
-from roadwatch.sources.feed import INGEST_POSITION_FEED_SQL, PARSE_MESSAGES_SQL, PARSE_REJECTS_SQL  # noqa: E402,F401
-from roadwatch.sources.kvstore import DECODE_KV_SQL, DECODE_REJECTS_SQL  # noqa: E402,F401
-from roadwatch.sources.roads import READ_ROADS_SQL, ROAD_LINES_CTE  # noqa: E402,F401
-from roadwatch.operators.enrich import VEHICLE_MODELS_SQL  # noqa: E402,F401
-from roadwatch.operators.dashboard import KPI_HISTORY_SQL, KPI_RANGE_SQL, READ_RESULT_SQL, STALENESS_SQL  # noqa: E402,F401
 
 ENRICH_WITH_ROADS_SQL = (
-    ROAD_LINES_CTE.replace("WITH s AS", "WITH s AS", 1)
+    ROAD_LINES_CTE
     + ", r AS (" + READINGS_SQL + ") "
     "SELECT r.plate, r.event_time, r.road, latest.length AS world_length, latest.speed_limit AS world_speed_limit "
     "FROM r LEFT JOIN latest ON r.road = latest.road_name"
