@@ -1,9 +1,10 @@
 """Analysis parameters and the two rule presets.
 
-``LITERAL`` computes motion and safety exactly as the monitoring project defines them,
-including formulas whose names promise something else (a "lane change" flag that is
+``LITERAL`` computes motion and safety with the established monitoring formulas as they
+stand, including ones whose names promise something else (a "lane change" flag that is
 true when the lane is unchanged, 0.1 s padded onto every interval, a headway constant
-of two microseconds). ``CORRECTED`` is the reading of their intent. Every switch is a
+of two microseconds), so published numbers stay comparable over time. ``CORRECTED``
+implements what those formulas are meant to measure. Every switch is a
 separate field, so a user can mix them.
 """
 
