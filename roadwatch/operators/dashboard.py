@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import MICROS, micros, parse_epoch_seconds, parse_int, seconds_to_micros
 from roadwatch.operators import timeline
-from roadwatch.operators.ordering import ordinal
+from roadwatch.operators.ordering import broadcast_if_small, ordinal
 from roadwatch.rules import LITERAL, Rules
 
 SERIES_METRICS = ["n_cars", "n_over_speed", "n_collisions_risk"]
@@ -61,7 +61,9 @@ def kpi_range(results: DataFrame, range_s: float | None = 10.0, rules: Rules = L
     stamp recurs)."""
     points = kpi_history(results, rules).where(F.col("stamp").isNotNull())
     if range_s is not None:
-        last_poll = results.groupBy("session_id").agg(F.max("polled_at").alias("_now"))
+        # One row per session: broadcast when the size check passes, so a session with most
+        # of the polls is not one join task.
+        last_poll = broadcast_if_small(results.groupBy("session_id").agg(F.max("polled_at").alias("_now")))
         points = points.join(last_poll, "session_id").where(
             micros("stamp") > micros("_now") - F.lit(seconds_to_micros(range_s))
         )
