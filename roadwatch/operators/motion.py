@@ -92,7 +92,8 @@ def motion_columns(df: DataFrame, rules: Rules = LITERAL) -> dict[str, Column]:
     }
 
 
-def _motion_select(df: DataFrame, rules: Rules, prev_speed: bool = False) -> DataFrame:
+def motion_select(df: DataFrame, rules: Rules, prev_speed: bool = False) -> DataFrame:
+    """The motion columns (and optionally prev_speed) of a ``with_previous`` frame."""
     cols = motion_columns(df, rules)
     extra = [cols["prev_speed"].alias("prev_speed")] if prev_speed else []
     return df.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in MOTION_COLUMNS], *extra)
@@ -103,7 +104,7 @@ def vehicle_motion(
 ) -> DataFrame:
     """One motion row per reading over the whole history; with ``prev_speed``, also the
     speed of the plate's previous reading under the same rules."""
-    return _motion_select(with_previous(readings, hot), rules, prev_speed)
+    return motion_select(with_previous(readings, hot), rules, prev_speed)
 
 
 def motion_since(
@@ -120,7 +121,7 @@ def motion_since(
     plate's two readings before the cut only."""
     hot = hot_plates(log) if hot is None else hot
     rows = with_previous(tail_readings(log, as_of, since_us, inclusive=inclusive), hot)
-    return _motion_select(rows.where(~F.col("_context")), rules)
+    return motion_select(rows.where(~F.col("_context")), rules)
 
 
 def motion(log: DataFrame, as_of, rules: Rules = LITERAL, *, prev_speed: bool = False) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import micros, seconds_to_micros, to_micros, ts_micros
 from roadwatch.operators import motion as M
 from roadwatch.operators import safety as S
+from roadwatch.operators import timeline
 from roadwatch.rules import LITERAL, Rules
 
 
@@ -18,7 +19,8 @@ def kpi_timeline(log: DataFrame, as_of, rules: Rules = LITERAL, *, span_s: float
 
     Each motion row is live at the instants in [its time, its time + live_s), so it is
     copied to those few instants only; the newest row per (instant, plate) is each
-    instant's live set, and the lane windows run per instant. A reading's motion only
+    instant's live set, and the lane windows run per instant (busy lanes split into
+    position ranges). A reading's motion only
     depends on earlier readings, so later readings never leak into an instant.
     """
     end = to_micros(as_of)
@@ -37,11 +39,25 @@ def kpi_timeline(log: DataFrame, as_of, rules: Rules = LITERAL, *, span_s: float
     newest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("event_time"))
     live = per_instant.groupBy("_i", "plate").agg(newest.alias("_r")).select("_i", "plate", "_r.*")
     candidates = live.where(F.col("speed").isNotNull())
-    w = Window.partitionBy("_i", "road", "lane").orderBy(F.col("pos").asc_nulls_first(), F.col("plate"))
-    cols = {"prev_pos": F.lag("pos").over(w), "prev_speed": F.lag("speed").over(w)}
-    if rules.reverse_looks_ahead:
-        cols.update({"next_pos": F.lead("pos").over(w), "next_speed": F.lead("speed").over(w)})
-    flagged = candidates.withColumns(cols).withColumn("_risk", S.collision_risk_column(rules))
+    lanes = timeline.hot_keys(
+        log.where((micros("event_time") <= F.lit(end)) & (micros("event_time") > F.lit(t0 - live_us))), ["road", "lane"], "pos"
+    )
+    # The same busy lanes are split at every instant: repeat their rows per instant.
+    per_lane = lanes.frame.select(
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n).cast("long"))).alias("_inst"),
+        F.col("_hk0").alias("_road"), F.col("_hk1").alias("_lane"), "_lo", "_hi", "_nseg",
+    ).select(
+        F.col("_inst").alias("_hk0"), F.col("_road").alias("_hk1"), F.col("_lane").alias("_hk2"), "_lo", "_hi", "_nseg"
+    )
+    hot = timeline.HotKeys(per_lane, lanes.count * (n + 1))
+    leads = 1 if rules.reverse_looks_ahead else 0
+    shifted = timeline.neighbours_within(
+        candidates, ["_i", "road", "lane"], "pos", ["pos", "plate"], ["pos", "speed"], lags=1, leads=leads, hot=hot
+    )
+    renamed = {"pos_lag1": "prev_pos", "speed_lag1": "prev_speed", "pos_lead1": "next_pos", "speed_lead1": "next_speed"}
+    flagged = shifted.withColumnsRenamed({k: v for k, v in renamed.items() if k in shifted.columns}).withColumn(
+        "_risk", S.collision_risk_column(rules)
+    )
     flags = flagged.groupBy("_i").agg(
         F.count_if(F.coalesce(F.col("_risk"), F.lit(False))).alias("n_collision_risks"),
         F.count_if(F.coalesce(F.abs(F.col("speed")) > F.col("speed_limit"), F.lit(False))).alias("n_over_speed"),
