@@ -46,9 +46,11 @@ def roads_per_vehicle(readings: DataFrame) -> DataFrame:
     return readings.groupBy("plate").agg(F.count_distinct("road").cast("long").alias("n_roads"))
 
 
-def approx_roads_per_vehicle(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_roads_per_vehicle(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct roads per plate, for histories too large to
-    keep exact (plate, road) sets; ``rsd`` is the relative standard deviation."""
+    keep exact (plate, road) sets. ``rsd`` is the relative standard deviation: 0.02 keeps
+    about 95% of plates within 4% while each plate's sketch stays near 3 KB (0.01 would
+    quadruple it)."""
     return readings.groupBy("plate").agg(
         F.approx_count_distinct("road", rsd).cast("double").alias("n_roads_est")
     )
