@@ -16,3 +16,30 @@ def test_no_python_udf_or_cartesian_product(spark, job):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_live_tail_limits_before_the_shuffle(spark):
+    from roadwatch.operators import motion as M
+
+    log = J.table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "position_log")
+    plan = M.live_vehicles(log, J.REPORT_AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "GreaterThan(event_time" in plan
+
+
+def test_hot_key_table_is_bounded_and_results_stay_exact(spark):
+    from roadwatch import testing
+    from roadwatch.operators import timeline
+    from roadwatch.operators.readings import hot_plates
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    spark.conf.set("roadwatch.timeline.segmentRows", "7")
+    spark.conf.set("roadwatch.timeline.maxHotKeys", "3")
+    try:
+        hot = hot_plates(J.table(spark, d, "position_log"))
+        assert hot.count == 3 == hot.frame.count()
+        assert isinstance(hot, timeline.HotKeys)
+        testing.assert_matches(J.vehicle_motion_job(spark, d), J.VEHICLE_MOTION_ROWS_SQL.format(as_of=J.REPORT_AS_OF), d)
+    finally:
+        spark.conf.unset("roadwatch.timeline.segmentRows")
+        spark.conf.unset("roadwatch.timeline.maxHotKeys")
