@@ -8,6 +8,8 @@ freshness: the newest reading time in the live set.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +61,14 @@ def historical_frames(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None
     }
 
 
+def write_lists(store: ResultsStore, snapshot: str, lists: dict[str, DataFrame], parallel: int = 4) -> None:
+    """Write independent lists as concurrent Spark jobs, so the scheduler can overlap
+    their stages; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(lists)))) as pool:
+        for f in [pool.submit(store.write_list, snapshot, name, df) for name, df in lists.items()]:
+            f.result()
+
+
 def kpi_rows(counts: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """The four counts and the ten ``time_<result>`` stamps as (name, value, stamp) rows.
 
@@ -116,8 +126,7 @@ def historical_report(log: DataFrame, as_of, rules: Rules = LITERAL, *, store: R
     own = snapshot is None
     snapshot = snapshot or store.new_snapshot()
     frames = historical_frames(log, as_of, rules)
-    for name, df in frames.items():
-        store.write_list(snapshot, name, df)
+    write_lists(store, snapshot, frames)
     if own:
         store.commit(snapshot)
     return store.summary(snapshot).where(F.col("result").isin(list(frames))).select("result", "n_rows")
@@ -136,12 +145,11 @@ def refresh_dashboard_results(log: DataFrame, as_of, rules: Rules = LITERAL, *,
     hot = hot_plates(log)
     recent = recent_motion(log, as_of, rules, hot=hot).persist(StorageLevel.MEMORY_AND_DISK)
     frames = live_frames(log, as_of, rules, hot=hot, recent=recent)
-    store.write_list(snapshot, "list_over_speed", frames["list_over_speed"])
-    store.write_list(snapshot, "list_collisions_risk", frames["list_collisions_risk"])
     store.write_kpis(snapshot, kpi_rows(frames["counts"], previous))
+    lists = {name: frames[name] for name in ("list_over_speed", "list_collisions_risk")}
+    lists.update(historical_frames(log, as_of, rules, hot=hot, recent=recent))
+    write_lists(store, snapshot, lists)
     frames["live"].unpersist()
-    for name, df in historical_frames(log, as_of, rules, hot=hot, recent=recent).items():
-        store.write_list(snapshot, name, df)
     recent.unpersist()
     store.commit(snapshot)
     return store.summary(snapshot)
