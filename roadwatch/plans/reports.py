@@ -100,9 +100,8 @@ def live_report(log: DataFrame, as_of, rules: Rules = LITERAL, *, store: Results
     own = snapshot is None
     snapshot = snapshot or store.new_snapshot()
     previous = store.read_kpis()
-    store.write_list(snapshot, "list_over_speed", frames["list_over_speed"])
-    store.write_list(snapshot, "list_collisions_risk", frames["list_collisions_risk"])
     store.write_kpis(snapshot, kpi_rows(frames["counts"], previous))
+    write_lists(store, snapshot, {name: frames[name] for name in ("list_over_speed", "list_collisions_risk")})
     frames["live"].unpersist()
     if own:
         store.commit(snapshot)
