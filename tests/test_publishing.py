@@ -55,3 +55,28 @@ def test_paging(spark):
     df = spark.range(0, 45).select(F.col("id").cast("string").alias("plate"))
     pages = [[r["ord"] for r in D.page(df, F.col("plate"), p).collect()] for p in (1, 3)]
     assert sorted(pages[0]) == list(range(1, 21)) and sorted(pages[1]) == list(range(41, 46))
+
+
+def test_road_file_from_text(spark, scratch_dir):
+    from roadwatch.sources import roads as RD
+
+    # made-up road lines for the test, with the usual defects
+    text = "\n".join(
+        [
+            "BR-100 2 1 500 020 15 20 03 004 018 -02 001 12\r",
+            "BR-101 1 1 300 012 10 10 01 000 012 -01 001 10  ",
+            "BR-102  1 1 300 012 10 10 01 000 012 -01 001 10",
+            "BR-103 1 1 3O0 012 10 10 01 000 012 -01 001 10",
+            "",
+            "BR-100 2 1 500 024 15 20 03 004 018 -02 001 12",
+        ]
+    )
+    path = os.path.join(scratch_dir, "world.txt")
+    with open(path, "w", newline="") as f:
+        f.write(text)
+    lines = RD.road_file_lines(spark, path)
+    roads = {r["line_no"]: r for r in RD.read_roads(lines).collect()}
+    assert sorted(roads) == [1, 2, 6] and roads[1]["speed_limit"] == 20 and roads[1]["car_acc_min"] == -2
+    assert sorted(r["line_no"] for r in RD.road_rejects(lines).collect()) == [3, 4, 5]
+    latest = {r["road_name"]: r["speed_limit"] for r in RD.latest_roads(RD.read_roads(lines)).collect()}
+    assert latest == {"BR-100": 24, "BR-101": 12}
