@@ -104,3 +104,14 @@ def test_matches_sql_at_sf001(spark, name):
 def test_split_hot_keys_give_the_same_rows(spark, small_segments, name):
     job, sql = CASES[name]
     testing.assert_matches(job(spark, _dir("odd")), sql.format(as_of=J.REPORT_AS_OF), _dir("odd"))
+
+
+@pytest.mark.parametrize("range_s", [1, 60, 300, None])
+def test_kpi_range_windows(spark, range_s):
+    sql = J.KPI_RANGE_SQL
+    if range_s is None:
+        sql = sql.replace("WHERE k.stamp IS NOT NULL AND epoch_us(k.stamp) > epoch_us(now) - 10000000", "WHERE k.stamp IS NOT NULL")
+    else:
+        sql = sql.replace("- 10000000)", f"- {range_s * 1_000_000})")
+    assert sql != J.KPI_RANGE_SQL
+    testing.assert_matches(J.kpi_range_job(spark, _dir("sf0.01"), range_s=range_s), sql, _dir("sf0.01"))
