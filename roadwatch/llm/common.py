@@ -8,7 +8,8 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A table is sent whole to every executor only up to this many bytes.
 BROADCAST_BYTES = 64 << 20
@@ -18,6 +19,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``rows`` with more columns, which later steps read instead of computing them again
+    for each use, as the optimizer would have it for plain columns."""
+    return rows.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def durable(df: DataFrame) -> DataFrame:
     """The rows written once to the shared checkpoint folder, so that a lost executor
     costs no more than the current step. The folder is the session's
