@@ -66,12 +66,11 @@ def epoch_seconds_text(ts) -> Column:
     """Epoch seconds of a timestamp as text: integer seconds, then '.' and the
     microseconds with trailing zeros removed when they are not zero."""
     us = micros(ts)
-    whole = F.floor(us / F.lit(MICROS)).cast("bigint")
-    frac = (us - whole * F.lit(MICROS)).cast("bigint")
+    sign = F.when(us < 0, F.lit("-")).otherwise(F.lit(""))
+    frac = F.abs(us) % F.lit(MICROS)
+    whole = ((F.abs(us) - frac) / F.lit(MICROS)).cast("bigint").cast("string")
     digits = F.regexp_replace(F.lpad(frac.cast("string"), 6, "0"), "0+$", "")
-    return F.when(frac == 0, whole.cast("string")).otherwise(
-        F.concat(whole.cast("string"), F.lit("."), digits)
-    )
+    return F.when(frac == 0, F.concat(sign, whole)).otherwise(F.concat(sign, whole, F.lit("."), digits))
 
 
 def _c(col) -> Column:

@@ -63,7 +63,7 @@ def _seconds(a: Column, b: Column) -> Column:
 
 def motion_columns(df: DataFrame, rules: Rules = LITERAL) -> dict[str, Column]:
     """Speed, acceleration and lane flag from the columns of ``with_previous``."""
-    pos, pos1, pos2 = F.col("pos"), F.col("pos_lag1"), F.col("pos_lag2")
+    pos, pos1, pos2 = (F.col(c).cast("long") for c in ("pos", "pos_lag1", "pos_lag2"))
     dt = _seconds(F.col("_us"), F.col("_us_lag1"))
     eps = F.lit(float(rules.epsilon_s))
     same_road = F.col("road") == F.col("road_lag1")

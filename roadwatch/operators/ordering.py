@@ -34,6 +34,11 @@ def ordinal(df: DataFrame, order: Sequence[Column], name: str = "ord") -> DataFr
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
     )
+    # Written once: a second evaluation may draw other range boundaries.
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
+    ranked = ranked.checkpoint()
     ranked = ranked.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33))
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

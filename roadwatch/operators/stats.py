@@ -51,7 +51,7 @@ def approx_roads_per_vehicle(readings: DataFrame, rsd: float = 0.02) -> DataFram
     keep exact (plate, road) sets. ``rsd`` is the relative standard deviation: 0.02 keeps
     about 95% of plates within 4% while each plate's sketch stays near 3 KB (0.01 would
     quadruple it)."""
-    return readings.groupBy("plate").agg(
+    return readings.where(F.col("road").isNotNull()).groupBy("plate").agg(
         F.approx_count_distinct("road", rsd).cast("double").alias("n_roads_est")
     )
 

@@ -62,18 +62,24 @@ def hot_keys(df: DataFrame, keys: Sequence[str], order) -> HotKeys:
     # The top-k keeps a bounded queue of this size per task, hence the ceiling.
     max_hot = min(_setting(df, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS), MAX_HOT_KEYS_CEILING)
     o = F.col(order) if isinstance(order, str) else order
-    stats = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(o).cast("long").alias("_lo"), F.max(o).cast("long").alias("_hi"))
-        .where(F.col("_n") > F.lit(rows))
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(rows))
+    key_fields = [T.StructField(f"_hk{i}", f.dataType) for i, f in enumerate(df.select(*keys).schema.fields)]
+    top = stats.orderBy(F.col("_n").desc()).limit(max_hot).select(*keys, "_n").collect()
+    schema = T.StructType(key_fields + [T.StructField(c, T.LongType()) for c in ("_lo", "_hi", "_nseg")])
+    if not top:
+        return HotKeys(df.sparkSession.createDataFrame([], schema), 0)
+    heavy = df.sparkSession.createDataFrame(
+        [tuple(r) for r in top], T.StructType(key_fields + [T.StructField("_n", T.LongType())])
     )
-    top = stats.orderBy(F.col("_n").desc()).limit(max_hot).collect()
-    key_fields = df.select(*keys).schema.fields
-    schema = T.StructType(
-        [T.StructField(f"_hk{i}", f.dataType) for i, f in enumerate(key_fields)]
-        + [T.StructField(c, T.LongType()) for c in ("_lo", "_hi", "_nseg")]
+    # The range leaves out the extreme hundredths, which go to the first and last segment:
+    # one reading with a reset clock must not push all others into one segment.
+    same = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
+    spread = (
+        df.join(F.broadcast(heavy), same).groupBy(*[f.name for f in key_fields], "_n")
+        .agg(F.percentile_approx(o.cast("long"), [0.01, 0.99], 1000).alias("_r"))
+        .select(*[f.name for f in key_fields], F.col("_r")[0], F.col("_r")[1], F.ceil(F.col("_n") / F.lit(rows)))
     )
-    data = [tuple(r[k] for k in keys) + (r["_lo"], r["_hi"], -(-r["_n"] // rows)) for r in top]
+    data = [tuple(r) for r in spread.collect()]
     return HotKeys(df.sparkSession.createDataFrame(data, schema), len(data))
 
 

@@ -100,23 +100,13 @@ def live_report(log: DataFrame, as_of, rules: Rules = LITERAL, *, store: Results
     own = snapshot is None
     snapshot = snapshot or store.new_snapshot()
     previous = store.read_kpis()
-    store.write_kpis(snapshot, kpi_rows(frames["counts"], previous))
+    counts = store.spark.createDataFrame(frames["counts"].collect(), frames["counts"].schema)  # one row
+    store.write_kpis(snapshot, kpi_rows(counts, previous))
     write_lists(store, snapshot, {name: frames[name] for name in ("list_over_speed", "list_collisions_risk")})
     frames["live"].unpersist()
     if own:
         store.commit(snapshot)
-    kpis = store.read_kpis(snapshot)
-
-    def value(name: str):
-        return F.max(F.when(F.col("name") == name, F.col("value"))).cast("long")
-
-    return kpis.agg(
-        value("n_roads").alias("n_roads"),
-        value("n_cars").alias("n_vehicles"),
-        value("n_collisions_risk").alias("n_collision_risks"),
-        value("n_over_speed").alias("n_over_speed"),
-        F.max(F.when(F.col("name") == "time_n_roads", F.col("stamp"))).alias("freshness"),
-    )
+    return counts
 
 
 def historical_report(log: DataFrame, as_of, rules: Rules = LITERAL, *, store: ResultsStore,
@@ -144,11 +134,13 @@ def refresh_dashboard_results(log: DataFrame, as_of, rules: Rules = LITERAL, *,
     hot = hot_plates(log)
     recent = recent_motion(log, as_of, rules, hot=hot).persist(StorageLevel.MEMORY_AND_DISK)
     frames = live_frames(log, as_of, rules, hot=hot, recent=recent)
-    store.write_kpis(snapshot, kpi_rows(frames["counts"], previous))
+    counts = store.spark.createDataFrame(frames["counts"].collect(), frames["counts"].schema)  # one row
+    store.write_kpis(snapshot, kpi_rows(counts, previous))
     lists = {name: frames[name] for name in ("list_over_speed", "list_collisions_risk")}
     lists.update(historical_frames(log, as_of, rules, hot=hot, recent=recent))
     write_lists(store, snapshot, lists)
     frames["live"].unpersist()
     recent.unpersist()
     store.commit(snapshot)
-    return store.summary(snapshot)
+    stamp = F.broadcast(counts.select(F.col("freshness").alias("stamp")))  # one row; NULL when nothing is live
+    return store.summary(snapshot).drop("stamp").join(stamp, F.lit(True), "left").select("result", "n_rows", "value", "stamp")

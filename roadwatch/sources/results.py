@@ -80,14 +80,22 @@ KPI_SCHEMA = T.StructType(
         T.StructField("stamp", T.TimestampType()),
     ]
 )
-_CSV = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "nullValue": "", "emptyValue": '""'}
+_CSV = {
+    "header": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "nullValue": "\\N",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_CSV_WRITE, _CSV_READ = _CSV | {"emptyValue": '""'}, _CSV | {"emptyValue": "", "multiLine": "true"}
 
 
 def publish_table(df: DataFrame, path: str) -> str:
     """Publish a list under ``path`` as a comma-separated table with a header. Each
     publication is a new version; readers see only the newest, so it replaces the
     previous one without deleting anything."""
-    return write_new(df, path, "csv", **_CSV)
+    return write_new(df, path, "csv", **_CSV_WRITE)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -96,7 +104,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     newest = latest(spark, path)
     if newest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).options(**_CSV).csv(newest)
+    return spark.read.schema(schema).options(**_CSV_READ).csv(newest)
 
 
 class ResultsStore:
@@ -105,6 +113,7 @@ class ResultsStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._written: dict[str, set[str]] = {}  # results by snapshot, until it is committed
 
     def new_snapshot(self, prefix: str | None = None) -> str:
         """A fresh snapshot id (after ``prefix`` when given); ids sort in creation order."""
@@ -116,37 +125,46 @@ class ResultsStore:
     def write_list(self, snapshot: str, name: str, df: DataFrame) -> None:
         schema = LIST_SCHEMAS[name]
         typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        typed.write.mode("errorifexists").options(**_CSV).csv(os.path.join(self._dir(snapshot), name))
+        typed.write.mode("errorifexists").options(**_CSV_WRITE).csv(os.path.join(self._dir(snapshot), name))
+        self._written.setdefault(snapshot, set()).add(name)
 
     def write_kpis(self, snapshot: str, kpis: DataFrame) -> None:
         kpis.select("name", "value", "stamp").write.mode("errorifexists").parquet(os.path.join(self._dir(snapshot), "kpis"))
+        self._written.setdefault(snapshot, set()).add("kpis")
 
     def commit(self, snapshot: str) -> None:
-        marker = self.spark.range(1).select(F.lit(snapshot).alias("snapshot"), F.current_timestamp().alias("committed_at"))
+        """Make a snapshot visible, with the names of the results that it holds."""
+        held = F.array(*map(F.lit, sorted(self._written.pop(snapshot, set())))).cast("array<string>")
+        marker = self.spark.range(1).select(F.lit(snapshot).alias("snapshot"), held.alias("results"), F.current_timestamp().alias("committed_at"))
         marker.write.mode("errorifexists").parquet(os.path.join(self._dir(snapshot), "_committed"))
 
     def snapshots(self) -> DataFrame:
         """Committed snapshot ids."""
         try:
-            return self.spark.read.parquet(os.path.join(self.root, "snapshots", "*", "_committed")).select("snapshot")
+            return self.spark.read.parquet(os.path.join(self.root, "snapshots", "*", "_committed")).select("snapshot", "results")
         except AnalysisException:
-            return self.spark.createDataFrame([], "snapshot string")
-
-    def latest(self) -> str | None:
-        row = self.snapshots().agg(F.max("snapshot")).first()
+            return self.spark.createDataFrame([], "snapshot string, results array<string>")
+
+    def latest(self, result: str | None = None) -> str | None:
+        """The newest committed snapshot, or the newest that holds ``result``: a report that
+        publishes some results leaves the others as they were."""
+        held = self.snapshots()
+        if result is not None:
+            held = held.where(F.array_contains("results", result))
+        row = held.agg(F.max("snapshot")).first()
         return row[0] if row else None
 
     def read_list(self, name: str, snapshot: str | None = None) -> DataFrame:
-        snapshot = snapshot or self.latest()
+        snapshot = snapshot or self.latest(name)
         if snapshot is None:
             return self.spark.createDataFrame([], LIST_SCHEMAS[name])
         try:
-            return self.spark.read.schema(LIST_SCHEMAS[name]).options(**_CSV).csv(os.path.join(self._dir(snapshot), name))
+            return self.spark.read.schema(LIST_SCHEMAS[name]).options(**_CSV_READ).csv(os.path.join(self._dir(snapshot), name))
         except AnalysisException:
             return self.spark.createDataFrame([], LIST_SCHEMAS[name])
 
     def read_kpis(self, snapshot: str | None = None) -> DataFrame:
-        snapshot = snapshot or self.latest()
+        snapshot = snapshot or self.latest("kpis")
         if snapshot is None:
             return self.spark.createDataFrame([], KPI_SCHEMA)
         try:
@@ -156,7 +174,6 @@ class ResultsStore:
 
     def summary(self, snapshot: str | None = None) -> DataFrame:
         """One row per published result: result, n_rows, value (counts only) and stamp."""
-        snapshot = snapshot or self.latest()
         kpis = self.read_kpis(snapshot)
         stamps = kpis.where(F.col("name").startswith("time_")).select(
             F.substring("name", 6, 1000).alias("result"), F.col("stamp")

@@ -230,6 +230,7 @@ def test_approx_roads_within_error(spark):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     exact = {r["plate"]: r["n_roads"] for r in J.roads_per_vehicle_job(spark, d).collect()}
     est = {r["plate"]: r["n_roads_est"] for r in J.approx_roads_per_vehicle_job(spark, d).collect()}
+    exact = {p: n for p, n in exact.items() if n}  # plates without a road have no estimate
     assert set(est) == set(exact)
     err = [abs(est[p] - n) for p, n in exact.items()]
     assert all(e <= 0.15 * exact[p] + 1 for e, p in zip(err, exact))
@@ -269,3 +270,35 @@ def test_neighbours_within_matches_brute_force(spark, segment_rows):
     finally:
         spark.conf.unset("roadwatch.timeline.segmentRows")
         spark.conf.unset("roadwatch.timeline.maxHotKeys")
+
+
+def test_far_positions_do_not_overflow(spark):
+    from roadwatch.operators import motion as M
+
+    log = make_log(spark, [("AAA1A11", -3, 0), ("AAA1A11", -2, 1_500_000_000), ("AAA1A11", -1, 0)])
+    rows = M.motion(log, AS_OF).orderBy("event_time").collect()
+    assert rows[-1]["acceleration"] < -1_000_000_000
+
+
+def test_fractional_seconds_before_1970(spark):
+    from roadwatch.functions.columns import epoch_seconds_text
+
+    times = spark.createDataFrame([(-1_500_000,), (-2_000_000,), (-1,), (1_250_000,)], "us long")
+    text = [r[0] for r in times.select(epoch_seconds_text(F.timestamp_micros("us"))).collect()]
+    assert text == ["-1.5", "-2", "-0.000001", "1.25"]
+
+
+def test_numbers_have_no_gaps_with_extra_columns(spark):
+    from roadwatch.operators.ordering import ordinal
+
+    rows = spark.range(300_000).select(F.pmod(F.xxhash64("id"), F.lit(1000)).alias("k"), F.col("id").alias("extra"))
+    n, low, high = ordinal(rows, [F.col("k")]).agg(F.count_distinct("ord"), F.min("ord"), F.max("ord")).first()
+    assert (n, low, high) == (300_000, 1, 300_000)
+
+
+def test_one_wrong_clock_leaves_segments_even(spark, small_segments):
+    from roadwatch.operators.timeline import hot_keys, with_segments
+
+    rows = spark.range(2000).select(F.lit("p").alias("plate"), F.when(F.col("id") == 0, 0).otherwise(F.col("id") + 10**15).alias("t"))
+    sizes = [r["count"] for r in with_segments(rows, ["plate"], "t", hot_keys(rows, ["plate"], "t")).groupBy("_seg").count().collect()]
+    assert len(sizes) > 200 and max(sizes) <= 40

@@ -1,5 +1,6 @@
 """Publishing, merging and paging."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -80,3 +81,26 @@ def test_road_file_from_text(spark, scratch_dir):
     assert sorted(r["line_no"] for r in RD.road_rejects(lines).collect()) == [3, 4, 5]
     latest = {r["road_name"]: r["speed_limit"] for r in RD.latest_roads(RD.read_roads(lines)).collect()}
     assert latest == {"BR-100": 24, "BR-101": 12}
+
+
+def test_text_reads_back_as_published(spark, scratch_dir):
+    from roadwatch.sources.results import LIST_SCHEMAS, publish_table, read_table
+
+    rows = [(" BR-1 ", 1.5, 2, None), ("", None, 0, 3.0), (None, None, 0, None), ('a "b", c', 0.0, 1, 1.0)]
+    publish_table(spark.createDataFrame(rows, LIST_SCHEMAS["list_roads"]), scratch_dir + "/roads")
+    back = read_table(spark, scratch_dir + "/roads", LIST_SCHEMAS["list_roads"]).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+
+
+def test_reports_leave_each_others_results(spark, scratch_dir):
+    from roadwatch.plans.reports import historical_report, live_report
+
+    log = make_log(spark, [("AAA1A11", -3, 0), ("AAA1A11", -2, 5), ("BBB1B11", -1, 7)])
+    store = ResultsStore(spark, scratch_dir + "/results")
+    assert live_report(log, AS_OF, store=store).first()["n_vehicles"] == 2
+    historical_report(log, AS_OF, store=store)
+    stamps = store.read_kpis().where("stamp is not null").count()
+    late = AS_OF + dt.timedelta(hours=1)
+    assert live_report(log, late, store=store).first()["freshness"] is None
+    assert stamps == 14 == store.read_kpis().where("stamp is not null").count()
+    assert store.read_list("list_roads").count() == 1
