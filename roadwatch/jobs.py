@@ -324,6 +324,11 @@ def read_roads_job(spark, data_dir):
     return RD.read_roads(table(spark, data_dir, "world_file"))
 
 
+def road_rejects_job(spark, data_dir):
+    """The road file's lines that cannot become road rows, to be repaired."""
+    return RD.road_rejects(table(spark, data_dir, "world_file"))
+
+
 def _latest_roads(spark, data_dir):
     return RD.latest_roads(RD.read_roads(table(spark, data_dir, "world_file")))
 

@@ -41,12 +41,12 @@ def road_file_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_road_lines(lines: DataFrame) -> DataFrame:
     """Every line with its fields and ``valid``: trailing blanks and carriage returns are
     removed, the rest split on single spaces; valid lines have 13 fields, the last twelve
-    integers (leading zeros and a minus sign allowed)."""
+    32-bit integers (leading zeros and a minus sign allowed)."""
     f = F.split(F.regexp_replace("line", r"\s+$", ""), " ", -1)
     ints = {c: F.get(f, i + 1) for i, c in enumerate(ROAD_INT_FIELDS)}
     valid = F.size(f) == 13
     for e in ints.values():
-        valid = valid & F.coalesce(e.rlike(_FIELD), F.lit(False))
+        valid = valid & F.coalesce(e.rlike(_FIELD), F.lit(False)) & e.try_cast("int").isNotNull()
     return lines.select(
         F.col("line_no").cast("int").alias("line_no"),
         "line",
@@ -59,16 +59,12 @@ def parse_road_lines(lines: DataFrame) -> DataFrame:
 def read_roads(lines: DataFrame) -> DataFrame:
     """Typed rows of the valid lines, repeated roads included."""
     parsed = parse_road_lines(lines)
-    return parsed.where(F.col("valid") & parsed[ROAD_INT_FIELDS[0]].isNotNull()).select(*ROAD_COLUMNS)
+    return parsed.where("valid").select(*ROAD_COLUMNS)
 
 
 def road_rejects(lines: DataFrame) -> DataFrame:
     """Lines kept aside: blank, truncated or malformed, with their line number."""
-    parsed = parse_road_lines(lines)
-    ok = F.col("valid")
-    for c in ROAD_INT_FIELDS:
-        ok = ok & F.col(c).isNotNull()
-    return parsed.where(~ok).select("line_no", "line")
+    return parse_road_lines(lines).where("not valid").select("line_no", "line")
 
 
 def latest_roads(roads: DataFrame) -> DataFrame:

@@ -302,3 +302,13 @@ def test_one_wrong_clock_leaves_segments_even(spark, small_segments):
     rows = spark.range(2000).select(F.lit("p").alias("plate"), F.when(F.col("id") == 0, 0).otherwise(F.col("id") + 10**15).alias("t"))
     sizes = [r["count"] for r in with_segments(rows, ["plate"], "t", hot_keys(rows, ["plate"], "t")).groupBy("_seg").count().collect()]
     assert len(sizes) > 200 and max(sizes) <= 40
+
+
+def test_every_road_line_is_a_road_or_a_reject(spark):
+    from roadwatch.sources.roads import read_roads, road_rejects
+
+    good = "BR-1 1 1 020 12 1 1 1 1 2 -02 3 4"
+    texts = [good + " \r", good.replace("12", "99999999999"), good.replace("12", "1O"), "", good.replace(" 1 1 ", " 1  1 ", 1)]
+    lines = spark.createDataFrame(list(enumerate(texts, 1)), "line_no int, line string")
+    assert [r["line_no"] for r in read_roads(lines).collect()] == [1]
+    assert sorted(map(tuple, road_rejects(lines).collect())) == list(enumerate(texts, 1))[1:]
