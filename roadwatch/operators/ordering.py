@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,7 +38,8 @@ def ordinal(df: DataFrame, order: Sequence[Column], name: str = "ord") -> DataFr
     # Written once: a second evaluation may draw other range boundaries.
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="roadwatch-checkpoints-"))
     ranked = ranked.checkpoint()
     ranked = ranked.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33))
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
