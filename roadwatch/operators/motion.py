@@ -119,7 +119,7 @@ def motion_since(
     """Motion rows with event time after ``since_us`` (or at it when ``inclusive``), equal to
     ``vehicle_motion`` restricted to them, computed from the recent readings and each
     plate's two readings before the cut only."""
-    hot = hot_plates(log) if hot is None else hot
+    hot = hot_plates(log, as_of, since_us) if hot is None else hot
     rows = with_previous(tail_readings(log, as_of, since_us, inclusive=inclusive), hot)
     return motion_select(rows.where(~F.col("_context")), rules)
 

@@ -20,6 +20,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows written once to the shared checkpoint folder, for values that a second
+    evaluation could change. The folder is the session's ``spark.checkpoint.dir``; a
+    temporary one is used only where that is unset."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="roadwatch-checkpoints-"))
+    return df.checkpoint()
+
+
 def ordinal(df: DataFrame, order: Sequence[Column], name: str = "ord") -> DataFrame:
     """Adds the 1-based position of each row in a total order, without pulling all rows
     into one partition.
@@ -36,11 +47,7 @@ def ordinal(df: DataFrame, order: Sequence[Column], name: str = "ord") -> DataFr
         .withColumn("_mono", F.monotonically_increasing_id())
     )
     # Written once: a second evaluation may draw other range boundaries.
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="roadwatch-checkpoints-"))
-    ranked = ranked.checkpoint()
+    ranked = checkpointed(ranked)
     ranked = ranked.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33))
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

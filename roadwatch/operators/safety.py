@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.columns import seconds_to_micros, to_micros
+from roadwatch.functions.columns import seconds_to_micros, to_micros, ts_micros
 from roadwatch.operators import timeline
 from roadwatch.operators.motion import MOTION_COLUMNS, live_vehicles, micros, motion_since, newest_per_plate, trailing
 from roadwatch.operators.ordering import ordinal
@@ -25,19 +25,27 @@ def _speed_term(rules: Rules, col: str) -> Column:
     return F.abs(F.col(col)) if rules.absolute_speed else F.col(col)
 
 
-def lane_neighbours(live: DataFrame, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
+def place_in_lane() -> Column:
+    """A number that never falls in (pos, plate) order: the position, then the plate's first
+    four bytes. It splits a jam even where every vehicle stands in one cell."""
+    start = F.rpad(F.hex(F.substring(F.encode("plate", "UTF-8"), 1, 4)), 8, "0")
+    return F.col("pos").cast("long") * F.lit(1 << 32) + F.conv(start, 16, 10).cast("long")
+
+
+def lane_neighbours(live: DataFrame, rules: Rules = LITERAL, *, hot=None, lane=("road", "lane")) -> DataFrame:
     """Live rows that have a speed, each with the position and speed of the vehicle just
     behind it in the same road and lane (``prev_pos``, ``prev_speed``) and, when
     ``rules.reverse_looks_ahead``, of the one just ahead (``next_pos``, ``next_speed``).
 
     Road and lane NULLs form their own groups; order is position then plate, NULLs first.
-    A (road, lane) with very many live vehicles is split into position ranges
-    (``hot``: ``lane_hot_keys``), so a jammed road is not one task.
+    A (road, lane) with very many live vehicles is split into ranges of that order
+    (``hot``: ``lane_hot_keys``), so a jammed road is not one task. ``lane`` names the
+    columns that tell lanes apart, for live sets of several instants at once.
     """
     candidates = live.where(F.col("speed").isNotNull())
     leads = 1 if rules.reverse_looks_ahead else 0
     shifted = timeline.neighbours_within(
-        candidates, ["road", "lane"], "pos", ["pos", "plate"], ["pos", "speed"], lags=1, leads=leads, hot=hot
+        candidates, list(lane), place_in_lane(), ["pos", "plate"], ["pos", "speed"], lags=1, leads=leads, hot=hot
     )
     renamed = {"pos_lag1": "prev_pos", "speed_lag1": "prev_speed", "pos_lead1": "next_pos", "speed_lead1": "next_speed"}
     return shifted.withColumnsRenamed({k: v for k, v in renamed.items() if k in shifted.columns})
@@ -48,9 +56,9 @@ def lane_hot_keys(log: DataFrame, as_of, rules: Rules = LITERAL):
     the live span (a pruned scan of three columns)."""
     upto = to_micros(as_of)
     recent = log.where(
-        (micros("event_time") <= F.lit(upto)) & (micros("event_time") > F.lit(upto - seconds_to_micros(rules.live_s)))
+        (F.col("event_time") <= ts_micros(upto)) & (F.col("event_time") > ts_micros(upto - seconds_to_micros(rules.live_s)))
     )
-    return timeline.hot_keys(recent, ["road", "lane"], "pos")
+    return timeline.hot_keys(recent, ["road", "lane"], place_in_lane())
 
 
 def collision_risk_column(rules: Rules = LITERAL) -> Column:
@@ -119,7 +127,7 @@ def ban_window(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> Da
 
 def speeding_bans(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
     """Banned plates at ``as_of`` straight from the reading log."""
-    hot = hot_plates(log) if hot is None else hot
+    hot = hot_plates(log, as_of, to_micros(as_of) - seconds_to_micros(rules.ban_window_s)) if hot is None else hot
     return banned_vehicles(speeding_onsets(ban_window(log, as_of, rules, hot=hot), rules, hot=hot), rules)
 
 
@@ -212,7 +220,7 @@ def driving_status(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -
     ``live_s + 2 * risk_window_s`` of readings (within the lookback) are scored.
     """
     since = to_micros(as_of) - seconds_to_micros(status_span_s(rules))
-    hot = hot_plates(log) if hot is None else hot
+    hot = hot_plates(log, as_of, since) if hot is None else hot
     return driving_status_from(motion_since(log, as_of, since, rules, hot=hot), as_of, rules, hot=hot)
 
 

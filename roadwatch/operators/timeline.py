@@ -8,14 +8,14 @@ a segment boundary (the last rows, or a running total) is carried into the next
 segment as a few "ghost" rows, so a segment's window sees exactly what a whole-key
 window would.
 
-Hot keys are the (at most ``maxHotKeys``) heaviest keys with more than ``segmentRows``
-rows. Finding them is one small job whose bounded result is broadcast; when no key is
-hot the helpers fall back to a plain per-key window with no extra steps.
-
-Tuning (session conf):
-
-* ``roadwatch.timeline.segmentRows`` (default 1,000,000) - target rows per segment.
-* ``roadwatch.timeline.maxHotKeys`` (default 100,000, at most 1,000,000) - bound on split keys.
+A key is hot when it has more than ``segmentRows`` rows and more than a
+``SHARES``-th of all rows, so there are always fewer than ``SHARES`` hot keys and their
+table is small enough to broadcast, whatever the data size. Segment edges are quantiles
+of the key's own order values: segments hold similar row counts even if some readings
+carry a wrong clock. When no key is hot the helpers use a plain per-key window.
+
+Tuning (session conf): ``roadwatch.timeline.segmentRows`` (default 1,000,000), the rows
+that one task may always hold.
 """
 
 from __future__ import annotations
@@ -25,77 +25,70 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from roadwatch.operators.ordering import checkpointed
 
 SEGMENT_ROWS_CONF = "roadwatch.timeline.segmentRows"
-MAX_HOT_KEYS_CONF = "roadwatch.timeline.maxHotKeys"
 DEFAULT_SEGMENT_ROWS = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 100_000
-MAX_HOT_KEYS_CEILING = 1_000_000
+SHARES = 1000
 
 _LONG_MIN = -(2**63)
 
 
-def _setting(df: DataFrame, key: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(key, str(default)))
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys to split: ``frame`` holds ``_hk<i>`` (key columns), ``_lo``, ``_hi`` (order
-    range) and ``_nseg`` (segment count) for ``count`` keys."""
+    """The keys to split: ``frame`` holds ``_hk<i>`` (the columns named in ``keys``) and
+    ``_cuts``, the ascending order values between segments, for ``count`` keys."""
 
-    frame: DataFrame
+    keys: tuple[str, ...]
     count: int
+    frame: DataFrame | None = None
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], order) -> HotKeys:
-    """Keys with more than ``segmentRows`` rows, the heaviest ``maxHotKeys`` of them.
+    """The keys of ``df`` that are too large for one task, with their segment edges.
 
     ``order`` is a column name or expression. Any table with the key's rows works as the
     source (say, the raw log rather than a derived table): segments only need to be a
     fixed, monotone function of (key, order) shared by every row of one computation, so
-    callers compute this once and pass it to several steps. This runs one small job (a
-    grouped count and a top-k) and keeps the bounded result as a local table.
+    callers compute this once and pass it to several steps. A small job counts the rows per
+    key; only if some key is hot does a second one find the edges and keep them.
     """
-    rows = _setting(df, SEGMENT_ROWS_CONF, DEFAULT_SEGMENT_ROWS)
-    # The top-k keeps a bounded queue of this size per task, hence the ceiling.
-    max_hot = min(_setting(df, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS), MAX_HOT_KEYS_CEILING)
     o = F.col(order) if isinstance(order, str) else order
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(rows))
-    key_fields = [T.StructField(f"_hk{i}", f.dataType) for i, f in enumerate(df.select(*keys).schema.fields)]
-    top = stats.orderBy(F.col("_n").desc()).limit(max_hot).select(*keys, "_n").collect()
-    schema = T.StructType(key_fields + [T.StructField(c, T.LongType()) for c in ("_lo", "_hi", "_nseg")])
-    if not top:
-        return HotKeys(df.sparkSession.createDataFrame([], schema), 0)
-    heavy = df.sparkSession.createDataFrame(
-        [tuple(r) for r in top], T.StructType(key_fields + [T.StructField("_n", T.LongType())])
-    )
-    # The range leaves out the extreme hundredths, which go to the first and last segment:
-    # one reading with a reset clock must not push all others into one segment.
-    same = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
-    spread = (
-        df.join(F.broadcast(heavy), same).groupBy(*[f.name for f in key_fields], "_n")
-        .agg(F.percentile_approx(o.cast("long"), [0.01, 0.99], 1000).alias("_r"))
-        .select(*[f.name for f in key_fields], F.col("_r")[0], F.col("_r")[1], F.ceil(F.col("_n") / F.lit(rows)))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total, largest = sizes.agg(F.sum("_n"), F.max("_n")).first()
+    allowed = int(df.sparkSession.conf.get(SEGMENT_ROWS_CONF, str(DEFAULT_SEGMENT_ROWS)))
+    target = max(allowed, (total or 0) // SHARES)
+    if (largest or 0) <= target:
+        return HotKeys(tuple(keys), 0)
+    names = [f"_hk{i}" for i in range(len(keys))]
+    parts = F.least(F.ceil(F.col("_n") / F.lit(target)), F.lit(SHARES)).cast("int")
+    heavy = sizes.where(F.col("_n") > target).select(*[F.col(k).alias(n) for k, n in zip(keys, names)], parts.alias("_parts"))
+    quantiles = F.percentile_approx(o.cast("long"), [i / SHARES for i in range(1, SHARES)], 4 * SHARES)
+    same = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
+    edges = df.join(F.broadcast(heavy), same).groupBy(*names, "_parts").agg(quantiles.alias("_q"))
+    cuts = F.transform(
+        F.sequence(F.lit(1), F.col("_parts") - 1),
+        lambda i: F.get("_q", F.floor(i * F.lit(SHARES) / F.col("_parts")).cast("int") - 1),
     )
-    data = [tuple(r) for r in spread.collect()]
-    return HotKeys(df.sparkSession.createDataFrame(data, schema), len(data))
+    # Written once: quantiles are estimates, and every row must see the same ones.
+    frame = checkpointed(edges.select(*names, cuts.alias("_cuts")))
+    return HotKeys(tuple(keys), frame.count(), frame)
 
 
-def with_segments(df: DataFrame, keys: Sequence[str], order: str, hot: HotKeys) -> DataFrame:
+def with_segments(df: DataFrame, order, hot: HotKeys) -> DataFrame:
     """Adds ``_seg`` (0 for ordinary keys) and ``_hot``. The segment is a monotone
     function of (key, order), so rows and shifted probe points agree on it."""
     if hot.count == 0:
         return df.withColumns({"_seg": F.lit(0).cast("long"), "_hot": F.lit(False)})
-    cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
-    joined = df.join(F.broadcast(hot.frame), cond, "left")
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    raw = F.floor((F.col(order).cast("double") - F.col("_lo")) / span * F.col("_nseg"))
-    seg = F.least(F.greatest(raw, F.lit(0)), F.col("_nseg") - 1)
+    o = F.col(order) if isinstance(order, str) else order
+    df = df.withColumn("_at", o.cast("long"))
+    same = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(hot.keys)]
+    joined = df.join(F.broadcast(hot.frame), same, "left")
+    seg = F.size(F.filter("_cuts", lambda cut: cut < F.col("_at")))
     return joined.withColumns(
-        {"_seg": F.coalesce(seg, F.lit(0)).cast("long"), "_hot": F.col("_nseg").isNotNull()}
-    ).drop(*[f"_hk{i}" for i in range(len(keys))], "_lo", "_hi", "_nseg")
+        {"_seg": F.when(F.col("_cuts").isNotNull(), seg).otherwise(0).cast("long"), "_hot": F.col("_cuts").isNotNull()}
+    ).drop(*[f"_hk{i}" for i in range(len(hot.keys))], "_cuts", "_at")
 
 
 def lag_within(
@@ -118,7 +111,7 @@ def lag_within(
         return df.select(
             "*", *[F.lag(c, k).over(w).alias(name.format(col=c, k=k)) for c in cols for k in range(1, depth + 1)]
         )
-    base = with_segments(df, keys, order, hot).withColumn("_ghost", F.lit(False))
+    base = with_segments(df, order, hot).withColumn("_ghost", F.lit(False))
 
     # The last `depth` rows of every hot segment; a partial group limit keeps this small
     # before any shuffle.
@@ -166,7 +159,7 @@ def running_sum(
     src = df.withColumns({f"_v_{n}": F.coalesce(e.cast("long"), F.lit(0)) for n, e in values.items()})
     if hot is None:
         hot = hot_keys(src, keys, order)
-    base = with_segments(src, keys, order, hot).withColumn("_kind", F.lit(1))
+    base = with_segments(src, order, hot).withColumn("_kind", F.lit(1))
     rows = base
     if hot.count:
         rows = base.unionByName(_prefix_ghosts(base.where("_hot"), keys, names), allowMissingColumns=True)
@@ -227,7 +220,7 @@ def sum_between(
         point(2, o + F.lit(upper), no_row, [zero] * len(names)),
     )
     rows = df.select(*keys, o.alias("_origin"), F.explode(points).alias("_p")).select(*keys, "_origin", "_p.*")
-    seg = with_segments(rows, keys, "_o", hot)
+    seg = with_segments(rows, "_o", hot)
     all_names = names + ["_n"]
     # Probes carry zero values, so totals over all hot rows give every segment that holds
     # a probe (even one without data) the totals of the segments before it.
@@ -277,7 +270,7 @@ def _prefix_ghosts(hot_rows: DataFrame, keys: Sequence[str], names: Sequence[str
 def neighbours_within(
     df: DataFrame,
     keys: Sequence[str],
-    split: str,
+    split,
     order: Sequence[str],
     cols: Sequence[str],
     *,
@@ -286,8 +279,8 @@ def neighbours_within(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Lag and lead of ``cols`` per key in ``order`` (ascending, NULLs first; a total
-    order within a key whose first column is the numeric ``split``). Adds
-    ``<col>_lag<k>`` and ``<col>_lead<k>``.
+    order within a key, in which the number ``split``, a column or expression, never
+    falls). Adds ``<col>_lag<k>`` and ``<col>_lead<k>``.
 
     Hot keys are cut into ranges of ``split``; the last rows of earlier segments and the
     first rows of later ones are carried in as ghost rows, which sort into place by
@@ -310,7 +303,7 @@ def neighbours_within(
         w = Window.partitionBy(*keys).orderBy(*asc)
         return df.select("*", *[e.alias(n) for e, n in zip(shifted(w), names)])
     payload = list(dict.fromkeys([*order, *cols]))
-    base = with_segments(df, keys, split, hot).withColumn("_ghost", F.lit(False))
+    base = with_segments(df, split, hot).withColumn("_ghost", F.lit(False))
     hot_rows = base.where("_hot").select(*keys, "_seg", *payload)
     along = Window.partitionBy(*keys).orderBy("_seg", *asc)
     ghosts = []

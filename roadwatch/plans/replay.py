@@ -38,26 +38,11 @@ def kpi_timeline(log: DataFrame, as_of, rules: Rules = LITERAL, *, span_s: float
     others = [c for c in M.MOTION_COLUMNS if c != "plate"]
     newest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("event_time"))
     live = per_instant.groupBy("_i", "plate").agg(newest.alias("_r")).select("_i", "plate", "_r.*")
-    candidates = live.where(F.col("speed").isNotNull())
-    lanes = timeline.hot_keys(
-        log.where((micros("event_time") <= F.lit(end)) & (micros("event_time") > F.lit(t0 - live_us))), ["road", "lane"], "pos"
-    )
-    # The same busy lanes are split at every instant: repeat their rows per instant.
-    per_lane = lanes.frame.select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n).cast("long"))).alias("_inst"),
-        F.col("_hk0").alias("_road"), F.col("_hk1").alias("_lane"), "_lo", "_hi", "_nseg",
-    ).select(
-        F.col("_inst").alias("_hk0"), F.col("_road").alias("_hk1"), F.col("_lane").alias("_hk2"), "_lo", "_hi", "_nseg"
-    )
-    hot = timeline.HotKeys(per_lane, lanes.count * (n + 1))
-    leads = 1 if rules.reverse_looks_ahead else 0
-    shifted = timeline.neighbours_within(
-        candidates, ["_i", "road", "lane"], "pos", ["pos", "plate"], ["pos", "speed"], lags=1, leads=leads, hot=hot
-    )
-    renamed = {"pos_lag1": "prev_pos", "speed_lag1": "prev_speed", "pos_lead1": "next_pos", "speed_lead1": "next_speed"}
-    flagged = shifted.withColumnsRenamed({k: v for k, v in renamed.items() if k in shifted.columns}).withColumn(
-        "_risk", S.collision_risk_column(rules)
-    )
+    span = log.where((F.col("event_time") <= ts_micros(end)) & (F.col("event_time") > ts_micros(t0 - live_us)))
+    lanes = timeline.hot_keys(span, ["road", "lane"], S.place_in_lane())
+    # Busy lanes are split at the same places at every instant.
+    shifted = S.lane_neighbours(live, rules, hot=lanes, lane=("_i", "road", "lane"))
+    flagged = shifted.withColumn("_risk", S.collision_risk_column(rules))
     flags = flagged.groupBy("_i").agg(
         F.count_if(F.coalesce(F.col("_risk"), F.lit(False))).alias("n_collision_risks"),
         F.count_if(F.coalesce(F.abs(F.col("speed")) > F.col("speed_limit"), F.lit(False))).alias("n_over_speed"),

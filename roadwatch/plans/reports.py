@@ -32,7 +32,6 @@ def recent_motion(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) ->
 
 def live_frames(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None, recent: DataFrame | None = None) -> dict[str, DataFrame]:
     """Live set with flags, both live lists and the one-row count table."""
-    hot = hot_plates(log) if hot is None else hot
     recent = recent_motion(log, as_of, rules, hot=hot) if recent is None else recent
     lanes = S.lane_hot_keys(log, as_of, rules)
     flagged = S.flag_live_set(M.live_from_motion(recent, as_of, rules), rules, hot=lanes).persist(

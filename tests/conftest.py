@@ -39,7 +39,5 @@ def scratch_dir():
 def small_segments(spark):
     """Force the hot-key path: segments of a few rows, every key eligible."""
     spark.conf.set("roadwatch.timeline.segmentRows", "7")
-    spark.conf.set("roadwatch.timeline.maxHotKeys", "100000")
     yield
     spark.conf.unset("roadwatch.timeline.segmentRows")
-    spark.conf.unset("roadwatch.timeline.maxHotKeys")

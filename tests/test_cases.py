@@ -208,7 +208,6 @@ def test_sum_between_matches_brute_force(spark, segment_rows):
     from roadwatch.operators import timeline
 
     spark.conf.set("roadwatch.timeline.segmentRows", segment_rows)
-    spark.conf.set("roadwatch.timeline.maxHotKeys", "100000")
     try:
         pts = [(k % 3, (k * 37) % 200, (k * 13) % 5) for k in range(300)]
         pts = list({(a, b): (a, b, c) for a, b, c in pts}.values())
@@ -219,7 +218,6 @@ def test_sum_between_matches_brute_force(spark, segment_rows):
             assert got[(a, b)] == (sum(inside), len(inside))
     finally:
         spark.conf.unset("roadwatch.timeline.segmentRows")
-        spark.conf.unset("roadwatch.timeline.maxHotKeys")
 
 
 def test_approx_roads_within_error(spark):
@@ -252,7 +250,6 @@ def test_neighbours_within_matches_brute_force(spark, segment_rows):
     from roadwatch.operators import timeline
 
     spark.conf.set("roadwatch.timeline.segmentRows", segment_rows)
-    spark.conf.set("roadwatch.timeline.maxHotKeys", "100000")
     try:
         rows = [(k % 2, None if k % 11 == 0 else (k * 7) % 40, f"p{k:03d}", float(k)) for k in range(120)]
         df = spark.createDataFrame(rows, "g long, pos int, plate string, v double")
@@ -269,7 +266,6 @@ def test_neighbours_within_matches_brute_force(spark, segment_rows):
                 assert got[r[2]] == want
     finally:
         spark.conf.unset("roadwatch.timeline.segmentRows")
-        spark.conf.unset("roadwatch.timeline.maxHotKeys")
 
 
 def test_far_positions_do_not_overflow(spark):
@@ -300,7 +296,7 @@ def test_one_wrong_clock_leaves_segments_even(spark, small_segments):
     from roadwatch.operators.timeline import hot_keys, with_segments
 
     rows = spark.range(2000).select(F.lit("p").alias("plate"), F.when(F.col("id") == 0, 0).otherwise(F.col("id") + 10**15).alias("t"))
-    sizes = [r["count"] for r in with_segments(rows, ["plate"], "t", hot_keys(rows, ["plate"], "t")).groupBy("_seg").count().collect()]
+    sizes = [r["count"] for r in with_segments(rows, "t", hot_keys(rows, ["plate"], "t")).groupBy("_seg").count().collect()]
     assert len(sizes) > 200 and max(sizes) <= 40
 
 

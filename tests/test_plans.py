@@ -27,19 +27,23 @@ def test_live_tail_limits_before_the_shuffle(spark):
     assert "GreaterThan(event_time" in plan
 
 
-def test_hot_key_table_is_bounded_and_results_stay_exact(spark):
+def test_hot_key_table_is_bounded_and_results_stay_exact(spark, small_segments, monkeypatch):
     from roadwatch import testing
     from roadwatch.operators import timeline
     from roadwatch.operators.readings import hot_plates
 
+    monkeypatch.setattr(timeline, "SHARES", 20)
     d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    spark.conf.set("roadwatch.timeline.segmentRows", "7")
-    spark.conf.set("roadwatch.timeline.maxHotKeys", "3")
-    try:
-        hot = hot_plates(J.table(spark, d, "position_log"))
-        assert hot.count == 3 == hot.frame.count()
-        assert isinstance(hot, timeline.HotKeys)
-        testing.assert_matches(J.vehicle_motion_job(spark, d), J.VEHICLE_MOTION_ROWS_SQL.format(as_of=J.REPORT_AS_OF), d)
-    finally:
-        spark.conf.unset("roadwatch.timeline.segmentRows")
-        spark.conf.unset("roadwatch.timeline.maxHotKeys")
+    hot = hot_plates(J.table(spark, d, "position_log"))
+    assert 0 < hot.count < 20 and hot.count == hot.frame.count()
+    testing.assert_matches(J.vehicle_motion_job(spark, d), J.VEHICLE_MOTION_ROWS_SQL.format(as_of=J.REPORT_AS_OF), d)
+
+
+def test_live_queries_look_for_hot_plates_in_recent_rows_only(spark, monkeypatch):
+    from roadwatch.operators import readings as R
+
+    seen = []
+    monkeypatch.setattr(R, "hot_keys", lambda df, keys, order: seen.append(df) or R.HotKeys(tuple(keys), 0))
+    J.banned_vehicles_job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in seen]
+    assert plans and all("GreaterThanOrEqual(event_time" in p for p in plans)
