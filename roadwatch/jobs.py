@@ -11,20 +11,23 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import seconds_to_micros, to_micros
 from roadwatch.operators import dashboard as D
 from roadwatch.operators import enrich as E
+from roadwatch.operators import history as H
 from roadwatch.operators import motion as M
 from roadwatch.operators import safety as S
 from roadwatch.operators import stats as ST
 from roadwatch.operators.dashboard import KPI_HISTORY_SQL, KPI_RANGE_SQL, READ_RESULT_SQL, STALENESS_SQL
 from roadwatch.operators.enrich import VEHICLE_MODELS_SQL
 from roadwatch.operators.motion import PREVIOUS_READINGS_SQL, VEHICLE_MOTION_CORRECTED_SQL, VEHICLE_MOTION_SQL
-from roadwatch.operators.readings import READING_COLUMNS, READINGS_SQL, hot_plates, readings, upsert_readings
+from roadwatch.operators.readings import READING_COLUMNS, READINGS_SQL, all_readings, hot_plates, readings, upsert_readings
 from roadwatch.plans import ingest as I
 from roadwatch.plans import replay as RP
 from roadwatch.plans import reports as RE
+from roadwatch.plans.restate import restate_road_days
 from roadwatch.rules import CORRECTED, LITERAL, Rules
 from roadwatch.sources import feed as FD
 from roadwatch.sources import kvstore as KV
@@ -33,6 +36,7 @@ from roadwatch.sources.feed import INGEST_POSITION_FEED_SQL, PARSE_MESSAGES_SQL,
 from roadwatch.sources.kvstore import DECODE_KV_SQL, DECODE_REJECTS_SQL
 from roadwatch.sources.results import LIST_SCHEMAS, ResultsStore, publish_table, read_table
 from roadwatch.sources.roads import READ_ROADS_SQL, ROAD_LINES_CTE
+from roadwatch.sources.versions import write_new
 
 __all__ = [
     "DECODE_KV_SQL", "DECODE_REJECTS_SQL", "INGEST_POSITION_FEED_SQL", "KPI_HISTORY_SQL", "KPI_RANGE_SQL",
@@ -52,6 +56,12 @@ def _log(spark, data_dir):
     return table(spark, data_dir, "position_log")
 
 
+def _published(spark, data_dir, name, rows, as_of, out_dir):
+    """``rows`` published as the list ``name`` with the freshness stamp, as then read."""
+    store = ResultsStore(spark, out_dir or work_dir(spark, "results"))
+    return RE.publish_list(store, name, rows, _log(spark, data_dir), as_of)
+
+
 # ---------------------------------------------------------------- readings and motion
 
 
@@ -110,20 +120,30 @@ def collision_flags_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = L
     return _flags(spark, data_dir, as_of, rules)
 
 
-def collision_risks_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
+def collision_risks_rows(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
     return S.collision_risks(_flags(spark, data_dir, as_of, rules))
 
 
+def collision_risks_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    """Live vehicles at risk of collision, published as ``list_collisions_risk``."""
+    return _published(spark, data_dir, "list_collisions_risk", collision_risks_rows(spark, data_dir, as_of=as_of), as_of, out_dir)
+
+
 def collision_risks_corrected_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return collision_risks_job(spark, data_dir, as_of=as_of, rules=CORRECTED)
+    return collision_risks_rows(spark, data_dir, as_of=as_of, rules=CORRECTED)
 
 
-def over_speed_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
+def over_speed_rows(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
     return S.over_speed(_flags(spark, data_dir, as_of, rules))
 
 
+def over_speed_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    """Live vehicles over their road's limit, published as ``list_over_speed``."""
+    return _published(spark, data_dir, "list_over_speed", over_speed_rows(spark, data_dir, as_of=as_of), as_of, out_dir)
+
+
 def over_speed_corrected_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return over_speed_job(spark, data_dir, as_of=as_of, rules=CORRECTED)
+    return over_speed_rows(spark, data_dir, as_of=as_of, rules=CORRECTED)
 
 
 def lane_order_job(spark, data_dir, *, as_of=REPORT_AS_OF):
@@ -146,11 +166,11 @@ def n_vehicles_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 
 
 def n_collision_risks_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return ST.count_rows(collision_risks_job(spark, data_dir, as_of=as_of), "n_collision_risks")
+    return ST.count_rows(collision_risks_rows(spark, data_dir, as_of=as_of), "n_collision_risks")
 
 
 def n_over_speed_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return ST.count_rows(over_speed_job(spark, data_dir, as_of=as_of), "n_over_speed")
+    return ST.count_rows(over_speed_rows(spark, data_dir, as_of=as_of), "n_over_speed")
 
 
 def freshness_job(spark, data_dir, *, as_of=REPORT_AS_OF):
@@ -168,21 +188,28 @@ def approx_roads_per_vehicle_job(spark, data_dir, *, as_of=REPORT_AS_OF):
     return ST.approx_roads_per_vehicle(readings(_log(spark, data_dir), as_of))
 
 
-def top_vehicles_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
-    return ST.top_vehicles(roads_per_vehicle_job(spark, data_dir, as_of=as_of), rules.top_k)
+def top_vehicles_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL, out_dir: str | None = None):
+    """The vehicles that used the most roads, published as ``top_100``."""
+    rows = ST.top_vehicles(roads_per_vehicle_job(spark, data_dir, as_of=as_of), rules.top_k)
+    return ST.top_vehicles(_published(spark, data_dir, "top_100", rows, as_of, out_dir), rules.top_k)
 
 
 def distinct_vehicle_roads_job(spark, data_dir, *, as_of=REPORT_AS_OF):
     return ST.distinct_vehicle_roads(readings(_log(spark, data_dir), as_of))
 
 
-def road_stats_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
+def road_stats_rows(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
     rows = M.motion(_log(spark, data_dir), as_of, rules, prev_speed=rules.accidents_on_stop)
     return ST.road_stats(rows, rules)
 
 
+def road_stats_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    """Mean speed, accidents and crossing time per road, published as ``list_roads``."""
+    return _published(spark, data_dir, "list_roads", road_stats_rows(spark, data_dir, as_of=as_of), as_of, out_dir)
+
+
 def road_stats_corrected_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return road_stats_job(spark, data_dir, as_of=as_of, rules=CORRECTED)
+    return road_stats_rows(spark, data_dir, as_of=as_of, rules=CORRECTED)
 
 
 def speeding_onsets_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
@@ -191,12 +218,17 @@ def speeding_onsets_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = L
     return S.speeding_onsets(S.ban_window(log, as_of, rules, hot=hot), rules, hot=hot)
 
 
-def banned_vehicles_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
+def banned_vehicles_rows(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
     return S.speeding_bans(_log(spark, data_dir), as_of, rules)
 
 
+def banned_vehicles_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    """Vehicles banned for repeated speeding, published as ``list_banned_cars``."""
+    return _published(spark, data_dir, "list_banned_cars", banned_vehicles_rows(spark, data_dir, as_of=as_of), as_of, out_dir)
+
+
 def banned_vehicles_corrected_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return banned_vehicles_job(spark, data_dir, as_of=as_of, rules=CORRECTED)
+    return banned_vehicles_rows(spark, data_dir, as_of=as_of, rules=CORRECTED)
 
 
 def risk_events_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
@@ -214,18 +246,56 @@ def rolling_risk_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITE
     return scored.select("plate", "event_time", "risk_counter", "risk_i", "dangerous_driving")
 
 
-def driving_status_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
+def driving_status_rows(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
     return S.driving_status(_log(spark, data_dir), as_of, rules)
 
 
+def driving_status_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    """Every live vehicle with its risk score and verdict, published as ``list_dangerous_cars``."""
+    return _published(spark, data_dir, "list_dangerous_cars", driving_status_rows(spark, data_dir, as_of=as_of), as_of, out_dir)
+
+
 def dangerous_vehicles_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
-    return S.dangerous_vehicles(driving_status_job(spark, data_dir, as_of=as_of, rules=rules))
+    return S.dangerous_vehicles(driving_status_rows(spark, data_dir, as_of=as_of, rules=rules))
 
 
 def dangerous_vehicles_corrected_job(spark, data_dir, *, as_of=REPORT_AS_OF):
     return dangerous_vehicles_job(spark, data_dir, as_of=as_of, rules=CORRECTED)
 
 
+# ---------------------------------------------------------------- whole histories
+
+
+def _all_readings(spark, data_dir, as_of):
+    return all_readings(_log(spark, data_dir), table(spark, data_dir, "position_history"), as_of)
+
+
+def vehicle_trips_job(spark, data_dir, *, as_of=REPORT_AS_OF):
+    return H.vehicle_trips(_all_readings(spark, data_dir, as_of))
+
+
+def fines_ledger_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    """Every vehicle's fines, kept as a written table."""
+    ledger = H.fines_ledger(_all_readings(spark, data_dir, as_of))
+    return spark.read.parquet(write_new(ledger, os.path.join(out_dir or work_dir(spark, "fines"), "ledger")))
+
+
+def road_hours_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
+    return H.road_hours(M.vehicle_motion(_all_readings(spark, data_dir, as_of), rules))
+
+
+def shared_plates_job(spark, data_dir, *, as_of=REPORT_AS_OF):
+    return H.shared_plates(readings(_log(spark, data_dir), as_of))
+
+
+def road_hotspots_job(spark, data_dir, *, rules: Rules = LITERAL):
+    return H.road_hotspots(upsert_readings(table(spark, data_dir, "position_history")), rules)
+
+
+def restate_road_days_job(spark, data_dir, *, rules: Rules = LITERAL, out_dir: str | None = None):
+    return restate_road_days(table(spark, data_dir, "position_history"), out_dir or work_dir(spark, "road-days"), rules)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states what the job of the same name returns, over views named like the
 # tables; ``{as_of}`` is replaced by an ISO UTC time.
@@ -384,7 +454,7 @@ def kpi_range_job(spark, data_dir, *, range_s: float | None = 10.0):
 
 
 def report_view_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return D.report_view(over_speed_job(spark, data_dir, as_of=as_of))
+    return D.report_view(over_speed_rows(spark, data_dir, as_of=as_of))
 
 
 def preview_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
@@ -407,7 +477,7 @@ def preview_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
 
 def publish_table_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
     path = os.path.join(out_dir or work_dir(spark, "publish"), "list_roads")
-    publish_table(road_stats_job(spark, data_dir, as_of=as_of), path)
+    publish_table(road_stats_rows(spark, data_dir, as_of=as_of), path)
     return read_table(spark, path, LIST_SCHEMAS["list_roads"])
 
 
@@ -439,6 +509,29 @@ def dashboard_refresh_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str |
     return D.dashboard_panels(store, _results(spark, data_dir), as_of)
 
 
+def dashboard_pages_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    """Refreshes the results, then shows all six lists page by page."""
+    store = ResultsStore(spark, out_dir or work_dir(spark, "results"))
+    RE.refresh_dashboard_results(_log(spark, data_dir), as_of, store=store)
+    lists = {name: store.read_list(name) for name in LIST_SCHEMAS}
+    lists["list_dangerous_cars"] = S.dangerous_vehicles(lists["list_dangerous_cars"])
+    return D.display_pages(lists)
+
+
+def feed_to_dashboard_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    """The whole application in one run: merges the raw feed into the reading store, sets
+    malformed messages aside, then computes and publishes all results from that store."""
+    out = out_dir or work_dir(spark, "application")
+    new, malformed = I.ingest_feed(table(spark, data_dir, "feed_messages"))
+    write_new(malformed, os.path.join(out, "quarantine"))
+    root = os.path.join(out, "store")
+    I.merge_into_store(root, I.store_from_kv(table(spark, data_dir, "kv_store")))
+    stored = I.merge_into_store(root, new)
+    # The store holds one row per plate and time, so no landing order is left to compare.
+    stored = stored.withColumn("arrival_seq", F.xxhash64("plate", "event_time"))
+    return RE.refresh_dashboard_results(stored, as_of, store=ResultsStore(spark, os.path.join(out, "results")))
+
+
 def kpi_timeline_job(spark, data_dir, *, as_of=REPORT_AS_OF):
     return RP.kpi_timeline(_log(spark, data_dir), as_of)
 
@@ -464,3 +557,37 @@ ENCODE_KV_SQL = (
 )
 REPORT_VIEW_SQL = _FLAGS + " SELECT plate, speed, collision_risk FROM fl WHERE abs(speed) > speed_limit"
 KPI_TIMELINE_SQL = _M + RP.KPI_TIMELINE_SQL_TAIL
+
+# All lists at once, then the ten results with their row counts and shared stamp.
+_ALL = _FLAGS + (S.ONSETS_CTE + ", ban AS (" + S.BANNED_SQL_TAIL + ")" + S.RISK_CTE).replace("{speed}", "speed").replace("{acc}", "acceleration") + (
+    ", top AS (" + ST.TOP_VEHICLES_SQL_TAIL + "), roads AS (" + ST.ROAD_STATS_SQL_TAIL + ")"
+)
+REFRESH_RESULTS_SQL = _ALL + """
+, res AS (SELECT 'n_roads' AS result, 1 AS n_rows, count(DISTINCT road) AS value FROM live
+UNION ALL SELECT 'n_cars', 1, count(*) FROM live
+UNION ALL SELECT 'n_collisions_risk', 1, count(*) FILTER (WHERE collision_risk) FROM fl
+UNION ALL SELECT 'n_over_speed', 1, count(*) FILTER (WHERE abs(speed) > speed_limit) FROM fl
+UNION ALL SELECT 'list_over_speed', count(*) FILTER (WHERE abs(speed) > speed_limit), NULL FROM fl
+UNION ALL SELECT 'list_collisions_risk', count(*) FILTER (WHERE collision_risk), NULL FROM fl
+UNION ALL SELECT 'top_100', count(*), NULL FROM top UNION ALL SELECT 'list_banned_cars', count(*), NULL FROM ban
+UNION ALL SELECT 'list_roads', count(*), NULL FROM roads UNION ALL SELECT 'list_dangerous_cars', count(*), NULL FROM ds)
+SELECT result, n_rows, value, (SELECT max(event_time) FROM live) AS stamp FROM res
+"""
+DASHBOARD_PAGES_SQL = _ALL + """
+, shown AS (SELECT 'list_over_speed' AS result, row_number() OVER (ORDER BY plate) AS ord, plate, NULL AS road, speed, collision_risk,
+  NULL::BIGINT AS n_roads, NULL::DOUBLE AS mean_speed, NULL::DOUBLE AS avg_traversal_time, NULL::BIGINT AS n_accidents FROM fl WHERE abs(speed) > speed_limit
+UNION ALL SELECT 'list_collisions_risk', row_number() OVER (ORDER BY plate), plate, NULL, speed, NULL, NULL, NULL, NULL, NULL FROM fl WHERE collision_risk
+UNION ALL SELECT 'list_banned_cars', row_number() OVER (ORDER BY plate), plate, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM ban
+UNION ALL SELECT 'list_dangerous_cars', row_number() OVER (ORDER BY plate), plate, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM ds WHERE dangerous_driving
+UNION ALL SELECT 'top_100', row_number() OVER (ORDER BY n_roads DESC, plate), plate, NULL, NULL, NULL, n_roads, NULL, NULL, NULL FROM top
+UNION ALL SELECT 'list_roads', row_number() OVER (ORDER BY road NULLS FIRST), NULL, road, NULL, NULL, NULL, mean_speed, avg_traversal_time, n_accidents FROM roads)
+SELECT result, (ord - 1) // 20 + 1 AS page, ord, plate, road, speed, collision_risk, n_roads, mean_speed, avg_traversal_time, n_accidents FROM shown
+"""
+# The merged store stands in for the reading log.
+FEED_TO_DASHBOARD_SQL = (
+    "WITH merged AS (SELECT *, 1 AS new, '' AS key FROM (" + INGEST_POSITION_FEED_SQL + ") UNION ALL BY NAME "
+    "SELECT *, 0 AS new FROM (" + DECODE_KV_SQL + ") WHERE event_time IS NOT NULL AND plate IS NOT NULL), "
+    "position_log AS (SELECT *, 0 AS arrival_seq FROM merged "
+    "QUALIFY row_number() OVER (PARTITION BY plate, event_time ORDER BY new DESC, key DESC) = 1) "
+    "SELECT * FROM (" + REFRESH_RESULTS_SQL + ")"
+)

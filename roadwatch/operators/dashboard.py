@@ -80,6 +80,34 @@ def report_view(over_speed: DataFrame) -> DataFrame:
     return over_speed.select("plate", "speed", "collision_risk")
 
 
+# The columns that the page shows of each published list.
+DISPLAYED = {
+    "list_over_speed": ["plate", "speed", "collision_risk"],
+    "list_collisions_risk": ["plate", "speed"],
+    "list_banned_cars": ["plate"],
+    "list_dangerous_cars": ["plate"],
+    "top_100": ["plate", "n_roads"],
+    "list_roads": ["road", "mean_speed", "avg_traversal_time", "n_accidents"],
+}
+
+
+def display_pages(lists: dict[str, DataFrame], page_rows: int = 20) -> DataFrame:
+    """All published lists as the page displays them, numbered within each list (by plate,
+    by road, and the top vehicles by roads used) and cut into pages."""
+    parts = [lists[name].select(F.lit(name).alias("result"), *columns) for name, columns in DISPLAYED.items()]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    order = [F.col("result"), F.col("n_roads").desc_nulls_last(), F.col("road").asc_nulls_first(), F.col("plate").asc_nulls_first()]
+    numbered = ordinal(rows, order, "_at")
+    first = numbered.groupBy("result").agg(F.min("_at").alias("_first"))  # one row per list
+    ord_ = F.col("_at") - F.col("_first")
+    return numbered.join(F.broadcast(first), "result").select(
+        "result", (F.floor(ord_ / page_rows) + 1).cast("int").alias("page"), (ord_ + 1).cast("int").alias("ord"), "plate", "road",
+        "speed", "collision_risk", "n_roads", "mean_speed", "avg_traversal_time", "n_accidents",
+    )
+
+
 def preview(lists: dict[str, tuple[DataFrame, str, int | None]]) -> DataFrame:
     """First rows of each list as the page previews them: ``lists`` maps a result name to
     (rows, id column, row cap or None for all). Rows are ordered by the id column, NULL

@@ -54,8 +54,10 @@ def merge_readings(store: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def store_from_kv(kv: DataFrame) -> DataFrame:
-    """Typed store rows of a key/value dump: decodable time and plate, other NULLs kept."""
-    return decode_kv(kv).where(F.col("event_time").isNotNull() & F.col("plate").isNotNull()).select(*STORE_COLUMNS)
+    """Typed store rows of a key/value dump: decodable time and plate, other NULLs kept.
+    Where two keys spell the same plate and time differently, the greater key wins."""
+    rows = decode_kv(kv).where(F.col("event_time").isNotNull() & F.col("plate").isNotNull())
+    return latest_per_reading(rows, "key").select(*STORE_COLUMNS)
 
 
 def merge_into_store(store_root: str, new: DataFrame) -> DataFrame:

@@ -68,6 +68,21 @@ def write_lists(store: ResultsStore, snapshot: str, lists: dict[str, DataFrame],
             f.result()
 
 
+def publish_list(store: ResultsStore, name: str, rows: DataFrame, log: DataFrame, as_of, rules: Rules = LITERAL) -> DataFrame:
+    """Publish one list with its freshness stamp, leaving all other results as they are;
+    returns the list as published."""
+    since = to_micros(as_of) - seconds_to_micros(rules.live_s)
+    live = log.where((F.col("event_time") > ts_micros(since)) & (F.col("event_time") <= ts_micros(to_micros(as_of))))
+    stamp = live.agg(F.max("event_time").alias("stamp")).select(F.lit(f"time_{name}").alias("name"), F.lit(None).cast("long").alias("value"), "stamp")
+    previous = store.read_kpis()
+    kpis = previous.unionByName(stamp).groupBy("name").agg(F.max("value").alias("value"), F.max("stamp").alias("stamp"))
+    snapshot = store.new_snapshot()
+    store.write_list(snapshot, name, rows)
+    store.write_kpis(snapshot, kpis)
+    store.commit(snapshot)
+    return store.read_list(name, snapshot)
+
+
 def kpi_rows(counts: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """The four counts and the ten ``time_<result>`` stamps as (name, value, stamp) rows.
 

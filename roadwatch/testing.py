@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["position_log", "feed_messages", "kv_store", "kpi_polls", "world_file"]
+TABLES = ["position_log", "position_history", "feed_messages", "kv_store", "kpi_polls", "world_file"]
 
 
 def duckdb_rows(sql: str, data_dir: str, timestamp_cols=()) -> list[tuple]:

@@ -6,6 +6,7 @@ import pytest
 
 from roadwatch import jobs as J
 from roadwatch import testing
+from roadwatch.operators import history as H
 
 CASES = {
     "upsert_readings": (J.upsert_readings_job, J.UPSERT_READINGS_SQL),
@@ -59,6 +60,15 @@ CASES = {
     "report_view": (J.report_view_job, J.REPORT_VIEW_SQL),
     "kpi_timeline": (J.kpi_timeline_job, J.KPI_TIMELINE_SQL),
     "ingest_position_feed": (J.ingest_position_feed_job, J.INGEST_POSITION_FEED_SQL),
+    "vehicle_trips": (J.vehicle_trips_job, H.VEHICLE_TRIPS_SQL),
+    "fines_ledger": (J.fines_ledger_job, H.FINES_LEDGER_SQL),
+    "road_hours": (J.road_hours_job, H.ROAD_HOURS_SQL),
+    "shared_plates": (J.shared_plates_job, H.SHARED_PLATES_SQL),
+    "road_hotspots": (J.road_hotspots_job, H.ROAD_HOTSPOTS_SQL),
+    "restate_road_days": (J.restate_road_days_job, H.RESTATED_ROAD_DAYS_SQL),
+    "dashboard_pages": (J.dashboard_pages_job, J.DASHBOARD_PAGES_SQL),
+    "refresh_dashboard_results": (J.refresh_dashboard_results_job, J.REFRESH_RESULTS_SQL),
+    "feed_to_dashboard": (J.feed_to_dashboard_job, J.FEED_TO_DASHBOARD_SQL),
     "publish_table": (J.publish_table_job, J.ROAD_STATS_SQL),
 }
 
@@ -81,6 +91,11 @@ SEGMENTED = [
     "kpi_history",
     "kpi_range",
     "kpi_timeline",
+    "vehicle_trips",
+    "fines_ledger",
+    "shared_plates",
+    "road_hotspots",
+    "restate_road_days",
 ]
 
 
@@ -94,7 +109,10 @@ def test_matches_sql_on_dirty_tables(spark, name):
     testing.assert_matches(job(spark, _dir("odd")), sql.format(as_of=J.REPORT_AS_OF), _dir("odd"))
 
 
-@pytest.mark.parametrize("name", ["vehicle_motion", "over_speed", "banned_vehicles", "driving_status", "road_stats"])
+@pytest.mark.parametrize("name", [
+    "vehicle_motion", "over_speed", "banned_vehicles", "driving_status", "road_stats", "vehicle_trips", "fines_ledger", "road_hours",
+    "shared_plates", "road_hotspots", "restate_road_days", "dashboard_pages", "feed_to_dashboard",
+])
 def test_matches_sql_at_sf001(spark, name):
     job, sql = CASES[name]
     testing.assert_matches(job(spark, _dir("sf0.01")), sql.format(as_of=J.REPORT_AS_OF), _dir("sf0.01"))

@@ -6,8 +6,8 @@ import pytest
 
 from roadwatch import jobs as J
 
-JOBS = [J.vehicle_motion_job, J.over_speed_job, J.banned_vehicles_job, J.rolling_risk_job, J.driving_status_job,
-        J.road_stats_job, J.kpi_history_job, J.kpi_timeline_job, J.parse_messages_job]
+JOBS = [J.vehicle_motion_job, J.over_speed_rows, J.banned_vehicles_rows, J.rolling_risk_job, J.driving_status_rows,
+        J.road_stats_rows, J.vehicle_trips_job, J.road_hours_job, J.shared_plates_job, J.road_hotspots_job, J.kpi_history_job, J.kpi_timeline_job, J.parse_messages_job]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
