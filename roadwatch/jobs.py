@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import seconds_to_micros, to_micros
+from roadwatch.functions.storage import shared_folder
 from roadwatch.operators import dashboard as D
 from roadwatch.operators import enrich as E
 from roadwatch.operators import history as H
@@ -364,10 +365,7 @@ DANGEROUS_VEHICLES_CORRECTED_SQL = _RISK_C + " SELECT * FROM ds WHERE dangerous_
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for a job's outputs under the cluster's shared checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-    return os.path.join(root, "roadwatch", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(shared_folder(spark), "roadwatch", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def parse_messages_job(spark, data_dir):

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.functions.storage import checkpointed
+
 # Dimension tables up to this many rows are broadcast; larger ones are shuffle-joined.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -20,17 +21,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows written once to the shared checkpoint folder, for values that a second
-    evaluation could change. The folder is the session's ``spark.checkpoint.dir``; a
-    temporary one is used only where that is unset."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="roadwatch-checkpoints-"))
-    return df.checkpoint()
-
-
 def ordinal(df: DataFrame, order: Sequence[Column], name: str = "ord") -> DataFrame:
     """Adds the 1-based position of each row in a total order, without pulling all rows
     into one partition.

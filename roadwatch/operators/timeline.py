@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.operators.ordering import checkpointed
+from roadwatch.functions.storage import checkpointed
 
 SEGMENT_ROWS_CONF = "roadwatch.timeline.segmentRows"
 DEFAULT_SEGMENT_ROWS = 1_000_000

@@ -104,3 +104,33 @@ def test_reports_leave_each_others_results(spark, scratch_dir):
     assert live_report(log, late, store=store).first()["freshness"] is None
     assert stamps == 14 == store.read_kpis().where("stamp is not null").count()
     assert store.read_list("list_roads").count() == 1
+
+
+def test_publishing_one_list_leaves_the_others(spark, scratch_dir):
+    store = ResultsStore(spark, os.path.join(scratch_dir, "results"))
+    log = make_log(spark, [("007", -3, 1), ("007", -2, 30), ("007", -1, 60)])
+    RE.refresh_dashboard_results(log, AS_OF, store=store)
+    roads = spark.createDataFrame([("BR-9", 1.5, 2, None)], "road string, mean_speed double, n_accidents long, avg_traversal_time double")
+    newer = make_log(spark, [("007", -0.5, 90)])
+    assert [r["road"] for r in RE.publish_list(store, "list_roads", roads, newer, AS_OF).collect()] == ["BR-9"]
+    assert [r["plate"] for r in store.read_list("list_over_speed").collect()] == ["007"]
+    kpis = {r["name"]: r for r in store.read_kpis().collect()}
+    assert kpis["n_cars"]["value"] == 1 and len(kpis) == 14
+    assert kpis["time_list_roads"]["stamp"] == at(-0.5).replace(tzinfo=None)
+    assert kpis["time_top_100"]["stamp"] == at(-1).replace(tzinfo=None)
+
+
+def test_only_days_with_late_changes_are_restated(spark, scratch_dir):
+    from roadwatch.plans.restate import current_road_days, restate_road_days
+    from roadwatch.sources.versions import committed
+
+    day = 86_400
+    log = make_log(spark, [("001", -2 * day, 1), ("001", -2 * day + 1, 12), ("002", -day, 1), ("001", -2 * day + 2, 34)])
+    landed = F.when(F.col("arrival_seq") == 3, F.lit(AS_OF)).otherwise(F.col("event_time"))
+    both = restate_road_days(log.withColumn("ingest_time", landed), scratch_dir).orderBy("day").collect()
+    assert [(r["n_readings_closing"], r["n_readings_final"]) for r in both] == [(2, 3), (1, 1)]
+    assert [round(r["mean_speed_final"], 6) for r in both[:1]] == [15.0]
+    folders = committed(spark, os.path.join(scratch_dir, "days"), "v=")
+    days = [sorted(d for d in os.listdir(os.path.join(scratch_dir, "days", f"v={v}")) if d.startswith("day=")) for v in folders]
+    assert [len(d) for d in days] == [2, 1] and days[1] == days[0][:1]
+    assert sorted(r["n_readings"] for r in current_road_days(spark, scratch_dir).collect()) == [1, 3]
