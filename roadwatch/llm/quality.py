@@ -43,7 +43,7 @@ def statistics(text: str | None) -> np.ndarray:
         np.log1p(size), np.log1p(n), length.mean(), length.std(), length.max(), (length <= 3).mean(),
         len(set(words)) / n, len(set(lines)) / max(1, len(lines)), n / max(1, len(lines)), len(lines),
         count[65:91].sum() / letters, count[48:58].sum() / size, count[128:].sum() / size, count[:32].sum() / size,
-        count[32] / size, -(share * np.log(share)).sum(), len(set(words[:200])) / min(n, 200),
+        count[32] / size, -(share * np.log(share)).sum(), sum(len(set(words[i : i + 200])) for i in range(0, n, 200)) / n,
         (count[46] + count[33] + count[63]) / n, count[44] / n, float(lines[-1][-1:] in (b".", b"!", b"?")),
     )
     out[20:] = count[np.frombuffer(MARKS, dtype=np.uint8)] / n
