@@ -14,7 +14,7 @@ from roadwatch.functions.columns import micros, to_micros, ts_micros
 from roadwatch.operators.timeline import HotKeys, hot_keys
 
 READING_COLUMNS = ["arrival_seq", "event_time", "road", "plate", "lane", "pos", "road_length", "speed_limit"]
-COPY_SHARES = 32
+COPY_SHARES = 4
 _VALUE_COLUMNS = ["arrival_seq", "road", "lane", "pos", "road_length", "speed_limit"]
 
 # One reading per (plate, event_time) up to as_of, the last landing winning (DuckDB).

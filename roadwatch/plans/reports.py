@@ -77,8 +77,9 @@ def publish_list(store: ResultsStore, name: str, rows: DataFrame, log: DataFrame
     previous = store.read_kpis()
     kpis = previous.unionByName(stamp).groupBy("name").agg(F.max("value").alias("value"), F.max("stamp").alias("stamp"))
     snapshot = store.new_snapshot()
-    store.write_list(snapshot, name, rows)
-    store.write_kpis(snapshot, kpis)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for f in [pool.submit(store.write_list, snapshot, name, rows), pool.submit(store.write_kpis, snapshot, kpis.coalesce(1))]:
+            f.result()
     store.commit(snapshot)
     return store.read_list(name, snapshot)
 

@@ -135,13 +135,13 @@ class ResultsStore:
     def commit(self, snapshot: str) -> None:
         """Make a snapshot visible, with the names of the results that it holds."""
         held = F.array(*map(F.lit, sorted(self._written.pop(snapshot, set())))).cast("array<string>")
-        marker = self.spark.range(1).select(F.lit(snapshot).alias("snapshot"), held.alias("results"), F.current_timestamp().alias("committed_at"))
+        marker = self.spark.range(0, 1, 1, 1).select(F.lit(snapshot).alias("snapshot"), held.alias("results"), F.current_timestamp().alias("committed_at"))
         marker.write.mode("errorifexists").parquet(os.path.join(self._dir(snapshot), "_committed"))
 
     def snapshots(self) -> DataFrame:
         """Committed snapshot ids."""
         try:
-            return self.spark.read.parquet(os.path.join(self.root, "snapshots", "*", "_committed")).select("snapshot", "results")
+            return self.spark.read.schema("snapshot string, results array<string>").parquet(os.path.join(self.root, "snapshots", "*", "_committed"))
         except AnalysisException:
             return self.spark.createDataFrame([], "snapshot string, results array<string>")
 
