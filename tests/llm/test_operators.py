@@ -126,6 +126,13 @@ def test_licence_notices(spark):
     assert sorted(map(tuple, found)) == [("apache", 0), ("mit", 1)]
 
 
+def test_licence_notices_need_no_special_word(spark):
+    notices = ["All rights reserved.", "Released under the GPL version 3.", "Available under CC-BY-SA 4.0"]
+    prose = ["You may not use the kitchen after ten.", "All rights of way are shown on the map.", "The seats are reserved for members."]
+    found = {r.doc_id: r.family for r in licences.licence_notices(docs(spark, notices + prose)).collect()}
+    assert found == {0: "all-rights-reserved", 1: "gpl", 2: "cc-by"}
+
+
 def test_repeated_passages(spark):
     shared = words(8, 60)
     texts = [" ".join(words(10 + i, 70) + (shared if i < 3 else shared[:30]) + words(30 + i, 50)) for i in range(5)]
