@@ -1,14 +1,13 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
+"""Passages that repeat across documents, found by hashing every run of ``LEAST_WORDS`` words.
 
-A full suffix array sorts the suffix at every word. Here only suffixes at content-selected
-positions are kept: of every ``WINDOW`` neighbouring positions, the one whose next ``GRAM``
-words hash lowest. Two copies of a passage of ``LEAST_WORDS`` words select the same
-positions inside it, whatever surrounds them. The kept suffixes are sorted across the
-cluster, and each is compared with its neighbours in that order: how many words match to
-the right of the position, and to the left. Matches of one document that touch are joined.
+A word belongs to a repeated passage when some run of ``LEAST_WORDS`` words around it also
+stands in another document. Most runs cannot: of the first ``WINDOW`` positions of a run,
+the one whose next ``GRAM`` words hash lowest is its anchor, and equal runs have equal
+anchors. So anchors are compared first, and only runs whose anchor words occur in several
+documents are hashed whole and compared across the cluster. Repeated runs of one document
+that overlap or touch are joined. Repeats inside one document alone do not count.
 
-Positions whose first words occur in one document only cannot match and are dropped
-before any text is moved. Exact copies of a document are handled as one.
+Exact copies of a document are handled as one.
 """
 
 from __future__ import annotations
@@ -18,47 +17,44 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import durable, prepare_workers, table, written
+from roadwatch.llm.common import prepare_workers, table, written
 
 LEAST_WORDS = 50
 GRAM = 8
 WINDOW = 32
-# Words of context kept beside a position: up to the next kept position at least.
-LEFT, RIGHT = WINDOW, WINDOW + GRAM
 
 
-def kept_positions(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(position, hash of the next ``GRAM`` words) of the suffixes that are kept."""
-    if len(words) < LEAST_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    one = np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))
-    h = np.zeros(len(words) - GRAM + 1, dtype=np.uint64)
-    for i in range(GRAM):
-        h = h * np.uint64(0x9E3779B97F4A7C15) + one[i : len(one) - GRAM + 1 + i]
-    h ^= h >> np.uint64(31)
-    spans = np.lib.stride_tricks.sliding_window_view(h, min(WINDOW, len(h)))
-    at = np.unique(np.concatenate([spans[i : i + 65536].argmin(axis=1) + i + np.arange(len(spans[i : i + 65536])) for i in range(0, len(spans), 65536)]))
-    return at, h[at].view(np.int64)
+def _run_hashes(one: np.ndarray, n: int) -> np.ndarray:
+    """A hash of the ``n`` words from each position on, given each word's own."""
+    h = np.zeros(len(one) - n + 1, dtype=np.uint64)
+    for i in range(n):
+        h = h * np.uint64(0x9E3779B97F4A7C15) + one[i : len(one) - n + 1 + i]
+    return h ^ (h >> np.uint64(31))
 
 
-def _same(a: list[str], b: list[str]) -> int:
-    n = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        n += 1
-    return n
+def anchored(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the run of ``LEAST_WORDS`` words from each position on: the position of its
+    anchor and the hash of the run; and the hash of the ``GRAM`` words from each position on."""
+    if len(words) < LEAST_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    one = np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))
+    grams, runs = _run_hashes(one, GRAM), _run_hashes(one, LEAST_WORDS)
+    spans = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)[: len(runs)]
+    at = np.concatenate([spans[i : i + 65536].argmin(axis=1) + i + np.arange(len(spans[i : i + 65536])) for i in range(0, len(spans), 65536)])
+    return at, runs.view(np.int64), grams.view(np.int64)
 
 
 def _positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for i in range(0, len(batch), 200):
             part = batch.iloc[i : i + 200]
-            found = [kept_positions((t or "").split()) for t in part["text"]]
+            found = []
+            for text in part["text"]:
+                at, _, grams = anchored((text or "").split())
+                found.append((np.unique(at), grams[np.unique(at)]))
             yield pd.DataFrame(
                 {
                     "copy_key": np.repeat(part["copy_key"].to_numpy(), [len(a) for a, _ in found]),
@@ -68,79 +64,29 @@ def _positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
-def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The text around each of a document's positions; the left side runs backwards."""
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The runs of each document whose anchor is one of its ``positions``."""
     for batch in batches:
-        for i in range(0, len(batch), 50):
-            rows = []
-            for key, text, positions in batch.iloc[i : i + 50][["copy_key", "text", "positions"]].itertuples(index=False):
-                words = text.split()
-                rows += [(key, p, " ".join(words[p : p + RIGHT]), " ".join(words[max(0, p - LEFT) : p][::-1])) for p in sorted(positions)]
-            yield pd.DataFrame(rows, columns=["copy_key", "position", "right", "left"])
-
-
-def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Matches with the previous and next suffix of a sorted partition. The first and last
-    suffix are also given out whole (``edge``), as their other neighbour lies elsewhere."""
-    part = TaskContext.get().partitionId()
-    columns = ["copy_key", "first_word", "end_word", "edge", "position", "right", "left"]
-    last = None
-    for batch in batches:
-        rows = []
-        for now in batch[["copy_key", "position", "right", "left"]].itertuples(index=False, name=None):
-            if last is None:
-                rows.append((now[0], None, None, 2 * part, *now[1:]))
-            else:
-                rows += [(*m, None, None, None, None) for m in _match(last, now)]
-            last = now
-        yield pd.DataFrame(rows, columns=columns, dtype=object)
-    if last is not None:
-        yield pd.DataFrame([(last[0], None, None, 2 * part + 1, *last[1:])], columns=columns, dtype=object)
-
-
-def _match(a: tuple, b: tuple) -> list[tuple]:
-    """(document, first word, end word) of the common run around two suffixes, for both."""
-    if a[0] == b[0]:
-        return []
-    right = _same(a[2].split(" "), b[2].split(" "))
-    if right < GRAM:
-        return []
-    left = _same(a[3].split(" "), b[3].split(" ")) if a[3] and b[3] else 0
-    return [(key, at - left, at + right) for key, at in ((a[0], a[1]), (b[0], b[1]))]
-
-
-SPAN = "copy_key binary, first_word long, end_word long, edge long, position long, right string, left string"
-
-
-def _matches(suffixes: DataFrame) -> DataFrame:
-    """``copy_key, first_word, end_word``: what each suffix shares with its neighbours."""
-    spark = suffixes.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["right", "left", "copy_key", "position"]
-    compared = durable(suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInPandas(_compare, SPAN))
-
-    # two suffixes per partition: the last of each beside the first of the next that has any
-    @F.pandas_udf("array<struct<copy_key:binary,first_word:bigint,end_word:bigint>>")
-    def across(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
-        pairs = zip(a.itertuples(index=False, name=None), b.itertuples(index=False, name=None))
-        return pd.Series([[dict(zip(("copy_key", "first_word", "end_word"), m)) for m in _match(x, y)] for x, y in pairs], dtype=object)
-
-    suffix = F.struct("copy_key", "position", "right", "left")
-    edges = compared.where("edge is not null").select("edge", suffix.alias("this"), F.lead(suffix).over(Window.orderBy("edge")).alias("next"))
-    between = edges.where("edge % 2 = 1 and next is not null").select(F.explode(across("this", "next")).alias("m")).select("m.*")
-    return compared.where("edge is null").select("copy_key", "first_word", "end_word").union(between)
+        for key, text, positions in batch[["copy_key", "text", "positions"]].itertuples(index=False):
+            at, runs, _ = anchored(text.split())
+            first = np.flatnonzero(np.isin(at, positions))
+            yield pd.DataFrame({"copy_key": [key] * len(first), "first_word": first, "run": runs[first]})
+
+
+def _matches(runs: DataFrame) -> DataFrame:
+    """``copy_key, first_word, end_word`` of the runs that several documents have."""
+    shared = runs.groupBy("run").agg(F.min("copy_key").alias("a"), F.max("copy_key").alias("b")).where("a <> b").select("run")
+    return runs.join(shared, "run", "left_semi").select("copy_key", "first_word", (F.col("first_word") + LEAST_WORDS).alias("end_word"))
 
 
 def _joined(matches: DataFrame) -> DataFrame:
     """Matches of a document that overlap or touch, as one span each."""
-    matches = matches.groupBy("copy_key", "first_word").agg(F.max("end_word").alias("end_word"))
     before = Window.partitionBy("copy_key").orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("copy_key").orderBy("first_word").rowsBetween(Window.unboundedPreceding, 0)
     starts = matches.withColumn("opens", (F.col("first_word") > F.coalesce(F.max("end_word").over(before), F.lit(-1))).cast("int"))
     return (
         starts.withColumn("span", F.sum("opens").over(upto)).groupBy("copy_key", "span")
         .agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
-        .where(F.col("end_word") - F.col("first_word") >= LEAST_WORDS)
     )
 
 
@@ -149,8 +95,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``passages`` (array of ``first_word, end_word``, end exclusive) and
     ``repeated_words``.
 
-    A passage counts from ``LEAST_WORDS`` words, split at white space and compared
-    exactly. Documents without such a passage, and null or shorter texts, have no row.
+    A passage counts from ``LEAST_WORDS`` words that one other document holds in a row,
+    split at white space. Such passages that overlap or touch are given as one. Documents without such a passage, and null or shorter texts, have no row.
     Rows repeating a doc_id count as copies of each other.
     """
     prepare_workers(docs.sparkSession)
@@ -165,11 +111,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     one_each = copies.groupBy("copy_key").agg(F.min("doc_id").alias("of_doc"))
     wanted = wanted.join(one_each, "copy_key")
     found = texts.join(wanted, (texts["doc_id"] == wanted["of_doc"]) & (F.unhex(F.md5(texts["text"])) == wanted["copy_key"])).select("copy_key", "text", "positions")
-    suffixes = found.mapInPandas(_suffixes, "copy_key binary, position long, right string, left string")
+    # where rows repeat a document, its runs come repeatedly too
+    runs = written(found.dropDuplicates(["copy_key"]).mapInPandas(_runs, "copy_key binary, first_word long, run long"))
     whole = groups.where((F.col("n_copies") > 1) & (F.col("n_words") >= LEAST_WORDS)).select(
         "copy_key", F.lit(0).cast("long").alias("first_word"), F.col("n_words").cast("long").alias("end_word")
     )
-    partly = _joined(_matches(suffixes)).select("copy_key", "first_word", "end_word").join(whole, "copy_key", "left_anti")
+    partly = _joined(_matches(runs)).select("copy_key", "first_word", "end_word").join(whole, "copy_key", "left_anti")
     spans = whole.union(partly).groupBy("copy_key").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias("passages"),
         F.sum(F.col("end_word") - F.col("first_word")).alias("repeated_words"),

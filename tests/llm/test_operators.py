@@ -139,3 +139,22 @@ def test_repeated_passages(spark):
     found = {r.doc_id: [tuple(p) for p in r.passages] for r in passages.repeated_passages(docs(spark, texts + [texts[4]])).collect()}
     assert {i: found[i] for i in range(3)} == {i: [(70, 130)] for i in range(3)}
     assert set(found) == {0, 1, 2, 4, 5} and found[4] == [(0, 150)]
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    n, line, other = passages.LEAST_WORDS, words(60, 25), words(61, 25)
+    texts = [
+        words(62, 40) + line * 5 + words(63, 40),  # repeats itself, and shares that with the next
+        words(64, 40) + line * 4 + words(65, 40),
+        words(66, 40) + line + other + words(67, 40),  # two short shares side by side, with different texts
+        words(68, 60) + other + words(69, 60),
+        words(70, 60) * 3,  # repeats only itself
+    ]
+    runs = [{tuple(t[i : i + n]): None for i in range(len(t) - n + 1)} for t in texts]
+    expected = {}
+    for k, t in enumerate(texts):
+        held = {i + j for i in range(len(t) - n + 1) if any(tuple(t[i : i + n]) in r for m, r in enumerate(runs) if m != k) for j in range(n)}
+        if held:
+            expected[k] = held
+    rows = passages.repeated_passages(docs(spark, [" ".join(t) for t in texts])).collect()
+    assert {r.doc_id: {i for a, b in r.passages for i in range(a, b)} for r in rows} == expected and set(expected) == {0, 1}
