@@ -43,6 +43,13 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame) -> tuple[DataFrame, str]:
+    """The rows written with a further column that numbers each of them, and its name: ids can
+    be null or repeated, so they cannot tell which row is meant."""
+    name = f"row_{uuid.uuid4().hex}"
+    return written(df.withColumn(name, F.monotonically_increasing_id())), name
+
+
 def _shared_folder(spark: SparkSession) -> str:
     return spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="roadwatch-checkpoints-")
 

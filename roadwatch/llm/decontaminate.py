@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import prepare_workers, table
+from roadwatch.llm.common import prepare_workers, table, with_row_keys
 
 Q = 8
 EDIT_RATE = 0.1
@@ -219,5 +219,6 @@ def benchmark_leaks_job(spark, data_dir) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    leaked = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    rows, key = with_row_keys(docs)
+    leaked = benchmark_leaks(rows.select(F.col(key).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaked_key")).distinct()
+    return rows.join(leaked, rows[key] == leaked["leaked_key"], "left_anti").drop(key)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import durable, prepare_workers, table
+from roadwatch.llm.common import durable, prepare_workers, table, with_row_keys
 from roadwatch.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -101,6 +101,9 @@ def near_duplicates_job(spark, data_dir) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that have a near-duplicate with a smaller doc_id."""
-    later = near_duplicates(docs).where("not is_first").select(F.col("doc_id").alias("later_id")).distinct()
-    return docs.join(later, docs["doc_id"].eqNullSafe(later["later_id"]), "left_anti")
+    """One row of each near-duplicate group in ``docs``: the one with the smallest doc_id, or
+    any one where no row of the group has a doc_id or several have the smallest."""
+    rows, key = with_row_keys(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key"))
+    later = near_duplicates(rows.select(order.alias("doc_id"), "text")).where("not is_first").select(F.col("doc_id.key").alias("later_key"))
+    return rows.join(later, rows[key] == later["later_key"], "left_anti").drop(key)

@@ -158,3 +158,14 @@ def test_repeated_passages_equal_brute_force(spark):
             expected[k] = held
     rows = passages.repeated_passages(docs(spark, [" ".join(t) for t in texts])).collect()
     assert {r.doc_id: {i for a, b in r.passages for i in range(a, b)} for r in rows} == expected and set(expected) == {0, 1}
+
+
+def test_rows_without_or_with_repeated_ids_are_judged_one_by_one(spark):
+    a, b, c, d = (" ".join(words(80 + i, 60)) for i in range(4))
+    rows = [(1, a), (None, a), (None, b), (2, c), (2, c), (None, d), (None, d)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.one_of_each_group(made).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (None, b), (2, c), (None, d)], key=str)
+    items = spark.createDataFrame([(0, b)], "item_id long, text string")
+    clean = [(r.doc_id, r.text) for r in decontaminate.without_leaks(made, items).collect()]
+    assert sorted(clean, key=str) == sorted([r for r in rows if r[1] != b], key=str)
