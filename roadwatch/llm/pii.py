@@ -1,7 +1,8 @@
 """Replace personal data in documents by keyed surrogates of the same kind.
 
 Detected: e-mail addresses, phone numbers, IPv4 addresses, long card-like numbers,
-access tokens, and names after a form of address. A surrogate is derived from a secret
+access tokens, and names after a form of address with their further mentions in the same
+document, in full or by the last word. A surrogate is derived from a secret
 key and the value, so the same value gets the same surrogate everywhere (coreference),
 and it keeps the value's format: digits stay digits, punctuation stays in place, a valid
 card number stays valid, a name keeps its gender and script.
@@ -58,6 +59,8 @@ HEX = re.compile(r"(?<!\w)(?P<token>(?=[a-f]*\d)[0-9a-f]{32,128}|(?=[A-F]*\d)[0-
 MARKED = re.compile(r"(?<!\w)(?P<token>(?:ghp_|sk-|AKIA)[A-Za-z0-9_-]{16,128})(?!\w)")
 NAME = re.compile(rf"(?<!\w)(?P<title>{_TITLE})\.? (?P<name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)")
 TITLE_STARTS = tuple(t + end for group in TITLES.values() for t in group for end in (" ", ". ") if len(t) > 1 or end == ". ")
+# Country codes have one to three digits; no code is the start of another.
+COUNTRY = re.compile(r"\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 DIGIT = re.compile(r"[0-9]")
 LONG_HEX = re.compile(r"[0-9][0-9a-fA-F]{15}")
 
@@ -76,6 +79,21 @@ def _matches(text: str) -> Iterator[re.Match]:
         yield from NAME.finditer(text)
 
 
+def _mentions(text: str, names: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """The places where names already found stand without a form of address."""
+    if not names:
+        return []
+    kinds: dict[str, str] = {}
+    for _, _, kind, value in names:
+        kinds.setdefault(value, kind)
+    for _, _, kind, value in names:
+        kinds.setdefault(value.split(" ")[-1], kind)
+    longest_first = "|".join(map(re.escape, sorted(kinds, key=len, reverse=True)))
+    known = {start for start, *_ in names}
+    places = re.finditer(rf"(?<!\w)(?:{longest_first})(?!\w)", text)
+    return [(m.start(), -m.end(), kinds[m[0]], m[0]) for m in places if m.start() not in known]
+
+
 def entities(text: str | None) -> list[tuple[str, str, int, int]]:
     """(kind, value, start, end) of each entity in a text, in order and without overlap."""
     found = []
@@ -87,6 +105,7 @@ def entities(text: str | None) -> list[tuple[str, str, int, int]]:
         if kind == "name":
             kind = "name_f" if m["title"] in TITLES["f"] else "name_m"
         found.append((m.end() - len(value), -m.end(), kind, value))
+    found += _mentions(text or "", [f for f in found if f[2].startswith("name")])
     out, covered = [], 0
     for start, end, kind, value in sorted(found):
         if start >= covered:
@@ -97,7 +116,9 @@ def entities(text: str | None) -> list[tuple[str, str, int, int]]:
 
 def canonical(kind: str, value: str) -> str:
     """One spelling for all ways to write the same value."""
-    return re.sub(r"\D", "", value) if kind in ("phone", "card") else value.lower() if kind == "email" else value
+    if kind in ("phone", "card"):
+        return "+" * value.startswith("+") + re.sub(r"\D", "", value)
+    return value.lower() if kind == "email" else value
 
 
 def _draw(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
@@ -135,9 +156,9 @@ def surrogate(kind: str, value: str, attempt: int = 0, key: bytes = KEY) -> str:
     if kind == "ip":
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
     if kind in ("phone", "card"):
-        digits = canonical(kind, value)
-        kept = len(re.match(r"\+?(\d*)", value)[1]) if value[0] == "+" else 0  # the country code
-        kept = kept if kept <= 3 else 1 if value[0] == "+" else 0
+        digits = canonical(kind, value).removeprefix("+")
+        country = COUNTRY.match(canonical(kind, value))
+        kept = len(country[1]) if country else 0
         new = digits[:kept] + "".join(str(next(draw) % 10) for _ in digits[kept:])
         if kind == "card" and _luhn(digits) == 0:
             new = next(x for d in "0123456789" if _luhn(x := new[:-1] + d) == 0)

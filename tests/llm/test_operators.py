@@ -169,3 +169,13 @@ def test_rows_without_or_with_repeated_ids_are_judged_one_by_one(spark):
     items = spark.createDataFrame([(0, b)], "item_id long, text string")
     clean = [(r.doc_id, r.text) for r in decontaminate.without_leaks(made, items).collect()]
     assert sorted(clean, key=str) == sorted([r for r in rows if r[1] != b], key=str)
+
+
+def test_surrogates_follow_further_mentions_and_spellings(spark):
+    # made-up personal data
+    texts = ["Mrs Anna Smith called. Anna Smith left. Smith is back, the Smithsons are not.", "+49 30 1234567 or +49301234567"]
+    named, numbers = (r.text for r in pii.with_surrogates(docs(spark, texts)).orderBy("doc_id").collect())
+    first = named.split(" called. ")[0].removeprefix("Mrs ")
+    assert f"called. {first} left." in named and "Smith " not in named and "Smithsons" in named
+    spaced, joined = numbers.split(" or ")
+    assert spaced.replace(" ", "") == joined != "+49301234567" and joined.startswith("+49")
