@@ -40,25 +40,23 @@ def kpi_timeline(log: DataFrame, as_of, rules: Rules = LITERAL, *, span_s: float
     live = per_instant.groupBy("_i", "plate").agg(newest.alias("_r")).select("_i", "plate", "_r.*")
     span = log.where((F.col("event_time") <= ts_micros(end)) & (F.col("event_time") > ts_micros(t0 - live_us)))
     lanes = timeline.hot_keys(span, ["road", "lane"], S.place_in_lane())
-    # Busy lanes are split at the same places at every instant.
-    shifted = S.lane_neighbours(live, rules, hot=lanes, lane=("_i", "road", "lane"))
+    counts = counts_per_instant(live, log.sparkSession.range(0, n + 1).select(F.col("id").alias("_i")), rules, hot=lanes)
+    return counts.select(ts_micros(F.lit(t0) + F.col("_i") * F.lit(step)).alias("t"), "n_vehicles", "n_collision_risks", "n_over_speed")
+
+
+def counts_per_instant(live: DataFrame, instants: DataFrame, rules: Rules = LITERAL, *, hot=None) -> DataFrame:
+    """For every ``_i`` of ``instants``: the numbers of live vehicles, of those at risk of collision
+    and of those over the limit, and the newest reading time. ``live`` holds the live set of
+    each instant, told apart by ``_i``. Busy lanes are split at the same places (``hot``) in all."""
+    shifted = S.lane_neighbours(live, rules, hot=hot, lane=("_i", "road", "lane"))
     flagged = shifted.withColumn("_risk", S.collision_risk_column(rules))
     flags = flagged.groupBy("_i").agg(
         F.count_if(F.coalesce(F.col("_risk"), F.lit(False))).alias("n_collision_risks"),
         F.count_if(F.coalesce(F.abs(F.col("speed")) > F.col("speed_limit"), F.lit(False))).alias("n_over_speed"),
     )
-    vehicles = live.groupBy("_i").agg(F.count(F.lit(1)).alias("n_vehicles"))
-    instants = log.sparkSession.range(0, n + 1).select(F.col("id").alias("_i"))
-    return (
-        instants.join(vehicles, "_i", "left")
-        .join(flags, "_i", "left")
-        .select(
-            ts_micros(F.lit(t0) + F.col("_i") * F.lit(step)).alias("t"),
-            F.coalesce("n_vehicles", F.lit(0)).cast("long").alias("n_vehicles"),
-            F.coalesce("n_collision_risks", F.lit(0)).cast("long").alias("n_collision_risks"),
-            F.coalesce("n_over_speed", F.lit(0)).cast("long").alias("n_over_speed"),
-        )
-    )
+    vehicles = live.groupBy("_i").agg(F.count(F.lit(1)).alias("n_vehicles"), F.max("event_time").alias("freshness"))
+    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_vehicles", "n_collision_risks", "n_over_speed")]
+    return instants.join(vehicles, "_i", "left").join(flags, "_i", "left").select("_i", *numbers, "freshness")
 
 
 # Reference SQL (DuckDB) tail on the motion CTE ``m``.

@@ -46,20 +46,28 @@ def live_frames(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None, rece
     }
 
 
-def historical_frames(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None, recent: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The four historical lists."""
-    hot = hot_plates(log) if hot is None else hot
-    recent = recent_motion(log, as_of, rules, hot=hot) if recent is None else recent
+def history_frames(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> dict[str, DataFrame]:
+    """The two lists that depend on every stored reading."""
     stored = readings(log, as_of)
     history = M.vehicle_motion(stored, rules, prev_speed=rules.accidents_on_stop, hot=hot)
+    return {"top_100": ST.top_vehicles(ST.roads_per_vehicle(stored), rules.top_k), "list_roads": ST.road_stats(history, rules)}
+
+
+def driver_frames(recent: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None) -> dict[str, DataFrame]:
+    """Bans and driving status, from the motion of the last minutes."""
     return {
-        "top_100": ST.top_vehicles(ST.roads_per_vehicle(stored), rules.top_k),
         "list_banned_cars": S.bans_from(recent, as_of, rules, hot=hot),
-        "list_roads": ST.road_stats(history, rules),
         "list_dangerous_cars": S.driving_status_from(recent, as_of, rules, hot=hot),
     }
 
 
+def historical_frames(log: DataFrame, as_of, rules: Rules = LITERAL, *, hot=None, recent: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four historical lists."""
+    hot = hot_plates(log) if hot is None else hot
+    recent = recent_motion(log, as_of, rules, hot=hot) if recent is None else recent
+    return history_frames(log, as_of, rules, hot=hot) | driver_frames(recent, as_of, rules, hot=hot)
+
+
 def write_lists(store: ResultsStore, snapshot: str, lists: dict[str, DataFrame], parallel: int = 4) -> None:
     """Write independent lists as concurrent Spark jobs, so the scheduler can overlap
     their stages; the first failure is raised."""
@@ -75,7 +83,9 @@ def publish_list(store: ResultsStore, name: str, rows: DataFrame, log: DataFrame
     live = log.where((F.col("event_time") > ts_micros(since)) & (F.col("event_time") <= ts_micros(to_micros(as_of))))
     stamp = live.agg(F.max("event_time").alias("stamp")).select(F.lit(f"time_{name}").alias("name"), F.lit(None).cast("long").alias("value"), "stamp")
     previous = store.read_kpis()
-    kpis = previous.unionByName(stamp).groupBy("name").agg(F.max("value").alias("value"), F.max("stamp").alias("stamp"))
+    both = previous.withColumn("now", F.lit(0)).unionByName(stamp.withColumn("now", F.lit(1)))
+    newest = F.max_by("stamp", F.when(F.col("stamp").isNotNull(), F.col("now")))  # with nothing live the old stamp stays
+    kpis = both.groupBy("name").agg(F.max("value").alias("value"), newest.alias("stamp"))
     snapshot = store.new_snapshot()
     with ThreadPoolExecutor(max_workers=2) as pool:
         for f in [pool.submit(store.write_list, snapshot, name, rows), pool.submit(store.write_kpis, snapshot, kpis.coalesce(1))]:
@@ -144,18 +154,25 @@ def refresh_dashboard_results(log: DataFrame, as_of, rules: Rules = LITERAL, *,
     upto = log.where(F.col("event_time") <= ts_micros(to_micros(as_of)))
     if upto.limit(1).count() == 0:
         return store.spark.createDataFrame([], "result string, n_rows bigint, value bigint, stamp timestamp")
-    snapshot = store.new_snapshot(snapshot_id)
-    previous = store.read_kpis()
     hot = hot_plates(log)
     recent = recent_motion(log, as_of, rules, hot=hot).persist(StorageLevel.MEMORY_AND_DISK)
-    frames = live_frames(log, as_of, rules, hot=hot, recent=recent)
+    done = publish_refresh(recent, history_frames(log, as_of, rules, hot=hot), as_of, rules, store=store, snapshot_id=snapshot_id, hot=hot)
+    recent.unpersist()
+    return done
+
+
+def publish_refresh(recent: DataFrame, history: dict[str, DataFrame], as_of, rules: Rules = LITERAL, *, store: ResultsStore,
+                    snapshot_id: str | None = None, hot=None) -> DataFrame:
+    """Publish all ten results into a new committed snapshot, from the motion of the last
+    minutes and the lists of the whole history (``history_frames``)."""
+    snapshot = store.new_snapshot(snapshot_id)
+    previous = store.read_kpis()
+    frames = live_frames(recent, as_of, rules, recent=recent)
     counts = store.spark.createDataFrame(frames["counts"].collect(), frames["counts"].schema)  # one row
     store.write_kpis(snapshot, kpi_rows(counts, previous))
     lists = {name: frames[name] for name in ("list_over_speed", "list_collisions_risk")}
-    lists.update(historical_frames(log, as_of, rules, hot=hot, recent=recent))
-    write_lists(store, snapshot, lists)
+    write_lists(store, snapshot, lists | history | driver_frames(recent, as_of, rules, hot=hot))
     frames["live"].unpersist()
-    recent.unpersist()
     store.commit(snapshot)
     stamp = F.broadcast(counts.select(F.col("freshness").alias("stamp")))  # one row; NULL when nothing is live
     return store.summary(snapshot).drop("stamp").join(stamp, F.lit(True), "left").select("result", "n_rows", "value", "stamp")
