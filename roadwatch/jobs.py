@@ -28,8 +28,10 @@ from roadwatch.operators.readings import READING_COLUMNS, READINGS_SQL, all_read
 from roadwatch.plans import ingest as I
 from roadwatch.plans import replay as RP
 from roadwatch.plans import reports as RE
+from roadwatch.plans.archive import ARCHIVE_SQL_TAIL, archive_store
 from roadwatch.plans.restate import restate_road_days
 from roadwatch.rules import CORRECTED, LITERAL, Rules
+from roadwatch.sources import days as DY
 from roadwatch.sources import feed as FD
 from roadwatch.sources import kvstore as KV
 from roadwatch.sources import roads as RD
@@ -37,7 +39,7 @@ from roadwatch.sources.feed import INGEST_POSITION_FEED_SQL, PARSE_MESSAGES_SQL,
 from roadwatch.sources.kvstore import DECODE_KV_SQL, DECODE_REJECTS_SQL
 from roadwatch.sources.results import LIST_SCHEMAS, ResultsStore, publish_table, read_table
 from roadwatch.sources.roads import READ_ROADS_SQL, ROAD_LINES_CTE
-from roadwatch.sources.versions import write_new
+from roadwatch.sources.versions import committed, write_new
 
 __all__ = [
     "DECODE_KV_SQL", "DECODE_REJECTS_SQL", "INGEST_POSITION_FEED_SQL", "KPI_HISTORY_SQL", "KPI_RANGE_SQL",
@@ -57,10 +59,19 @@ def _log(spark, data_dir):
     return table(spark, data_dir, "position_log")
 
 
+def live_log(spark, data_dir, as_of):
+    """The log as live analyses need it: a small part of the log by day (``sources.days``) where
+    ``data_dir`` has one as ``position_days``, else the whole table."""
+    root = os.path.join(data_dir, "position_days")
+    if committed(spark, os.path.join(root, "readings"), "v="):
+        return DY.live_log(spark, root, as_of, LITERAL.risk_lookback_s)
+    return _log(spark, data_dir)
+
+
 def _published(spark, data_dir, name, rows, as_of, out_dir):
     """``rows`` published as the list ``name`` with the freshness stamp, as then read."""
     store = ResultsStore(spark, out_dir or work_dir(spark, "results"))
-    return RE.publish_list(store, name, rows, _log(spark, data_dir), as_of)
+    return RE.publish_list(store, name, rows, live_log(spark, data_dir, as_of), as_of)
 
 
 # ---------------------------------------------------------------- readings and motion
@@ -96,22 +107,22 @@ def lane_flag_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 
 def trailing_job(spark, data_dir, *, as_of=REPORT_AS_OF, span_s: float = 60.0, inclusive: bool = False):
     since = to_micros(as_of) - seconds_to_micros(span_s)
-    return M.motion_since(_log(spark, data_dir), as_of, since, LITERAL, inclusive=inclusive)
+    return M.motion_since(live_log(spark, data_dir, as_of), as_of, since, LITERAL, inclusive=inclusive)
 
 
 def live_vehicles_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
-    return M.live_vehicles(_log(spark, data_dir), as_of, rules).select(*M.MOTION_COLUMNS)
+    return M.live_vehicles(live_log(spark, data_dir, as_of), as_of, rules).select(*M.MOTION_COLUMNS)
 
 
 # ---------------------------------------------------------------- live analyses
 
 
 def _flags(spark, data_dir, as_of, rules):
-    return S.live_flags(_log(spark, data_dir), as_of, rules)
+    return S.live_flags(live_log(spark, data_dir, as_of), as_of, rules)
 
 
 def lane_neighbours_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    log = _log(spark, data_dir)
+    log = live_log(spark, data_dir, as_of)
     live = M.live_vehicles(log, as_of, LITERAL)
     hot = S.lane_hot_keys(log, as_of)
     return S.lane_neighbours(live, LITERAL, hot=hot).select(*M.MOTION_COLUMNS, "prev_pos", "prev_speed")
@@ -148,22 +159,22 @@ def over_speed_corrected_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 
 
 def lane_order_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return S.lane_order(M.live_vehicles(_log(spark, data_dir), as_of, LITERAL))
+    return S.lane_order(M.live_vehicles(live_log(spark, data_dir, as_of), as_of, LITERAL))
 
 
 def live_counts_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
     """One row with the four live counts and the freshness stamp."""
-    log = _log(spark, data_dir)
+    log = live_log(spark, data_dir, as_of)
     live = M.live_vehicles(log, as_of, rules)
     return ST.live_counts(S.flag_live_set(live, rules, hot=S.lane_hot_keys(log, as_of, rules)))
 
 
 def n_roads_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return ST.n_roads(M.live_vehicles(_log(spark, data_dir), as_of))
+    return ST.n_roads(M.live_vehicles(live_log(spark, data_dir, as_of), as_of))
 
 
 def n_vehicles_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return ST.n_vehicles(M.live_vehicles(_log(spark, data_dir), as_of))
+    return ST.n_vehicles(M.live_vehicles(live_log(spark, data_dir, as_of), as_of))
 
 
 def n_collision_risks_job(spark, data_dir, *, as_of=REPORT_AS_OF):
@@ -175,7 +186,7 @@ def n_over_speed_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 
 
 def freshness_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return ST.freshness(M.live_vehicles(_log(spark, data_dir), as_of))
+    return ST.freshness(M.live_vehicles(live_log(spark, data_dir, as_of), as_of))
 
 
 # ---------------------------------------------------------------- historical analyses
@@ -214,7 +225,7 @@ def road_stats_corrected_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 
 
 def speeding_onsets_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
-    log = _log(spark, data_dir)
+    log = live_log(spark, data_dir, as_of)
     hot = hot_plates(log)
     return S.speeding_onsets(S.ban_window(log, as_of, rules, hot=hot), rules, hot=hot)
 
@@ -233,14 +244,14 @@ def banned_vehicles_corrected_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 
 
 def risk_events_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
-    log = _log(spark, data_dir)
+    log = live_log(spark, data_dir, as_of)
     hot = hot_plates(log)
     rows = S.risk_rows(log, as_of, rules, hot=hot)
     return S.risk_events(rows, rules, hot=hot).select("plate", "event_time", "risk_counter")
 
 
 def rolling_risk_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
-    log = _log(spark, data_dir)
+    log = live_log(spark, data_dir, as_of)
     hot = hot_plates(log)
     rows = S.risk_rows(log, as_of, rules, hot=hot)
     scored = S.rolling_risk(rows, rules, hot=hot)
@@ -309,6 +320,7 @@ _FLAGS = _LIVE + S.NEIGHBOURS_CTE + S.FLAGS_CTE
 _FLAGS_C = _LIVE_C + S.NEIGHBOURS_CTE + S.FLAGS_CORRECTED_CTE
 _MOTION_OUT = " SELECT " + S.MOTION_COLS_SQL + " FROM m"
 
+ARCHIVE_STORE_SQL = KV.DECODE_CTE + ARCHIVE_SQL_TAIL
 UPSERT_READINGS_SQL = (
     "SELECT arrival_seq, event_time, road, plate, lane, pos, road_length, speed_limit FROM position_log "
     "QUALIFY row_number() OVER (PARTITION BY plate, event_time ORDER BY arrival_seq DESC) = 1"
@@ -380,6 +392,11 @@ def decode_kv_job(spark, data_dir):
     return KV.decode_kv(table(spark, data_dir, "kv_store"))
 
 
+def archive_store_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    """The reading store divided into what stays and, by day, what is archived."""
+    return archive_store(table(spark, data_dir, "kv_store"), out_dir or work_dir(spark, "archive"), as_of)
+
+
 def decode_rejects_job(spark, data_dir):
     return KV.decode_rejects(table(spark, data_dir, "kv_store"))
 
@@ -487,7 +504,7 @@ def publish_kpis_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None
 
 def live_report_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
     store = ResultsStore(spark, out_dir or work_dir(spark, "results"))
-    return RE.live_report(_log(spark, data_dir), as_of, store=store)
+    return RE.live_report(live_log(spark, data_dir, as_of), as_of, store=store)
 
 
 def historical_report_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):

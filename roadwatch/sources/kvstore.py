@@ -37,6 +37,11 @@ def decode_kv(kv: DataFrame) -> DataFrame:
     return _decode(_split_pairs(kv)).select(*DECODED_COLUMNS)
 
 
+def decoded_pairs(kv: DataFrame) -> DataFrame:
+    """Each pair as it is, with its decoded fields."""
+    return _decode(_split_pairs(kv)).select("value", *DECODED_COLUMNS)
+
+
 def decode_rejects(kv: DataFrame) -> DataFrame:
     """Pairs that are not a complete reading: the key is not two fields, the value not
     five non-empty fields, or the time, plate or an integer field does not decode."""
@@ -64,7 +69,7 @@ def encode_kv(readings: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB).
-_DECODE_CTE = r"""
+DECODE_CTE = r"""
 WITH s AS (SELECT key, value, string_split(key, ' ') AS k, string_split(value, ' ') AS v FROM kv_store),
 d AS (SELECT key, value, k, v,
   CASE WHEN regexp_full_match(k[1], '[+-]?[0-9]+(\.[0-9]*)?|[+-]?\.[0-9]+')
@@ -76,8 +81,8 @@ d AS (SELECT key, value, k, v,
   CASE WHEN regexp_full_match(trim(v[5], E' \t\r\n'), '[+-]?[0-9]+') THEN TRY_CAST(trim(v[5], E' \t\r\n') AS INTEGER) END AS speed_limit
   FROM s)
 """
-DECODE_KV_SQL = _DECODE_CTE + "SELECT key, event_time, road, plate, lane, pos, road_length, speed_limit FROM d"
-DECODE_REJECTS_SQL = _DECODE_CTE + (
+DECODE_KV_SQL = DECODE_CTE + "SELECT key, event_time, road, plate, lane, pos, road_length, speed_limit FROM d"
+DECODE_REJECTS_SQL = DECODE_CTE + (
     "SELECT key, value FROM d WHERE NOT (len(k) = 2 AND len(v) = 5 AND list_bool_and([length(x) > 0 FOR x IN v]) "
     "AND event_time IS NOT NULL AND plate IS NOT NULL AND lane IS NOT NULL AND pos IS NOT NULL "
     "AND road_length IS NOT NULL AND speed_limit IS NOT NULL)"
