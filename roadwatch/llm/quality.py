@@ -137,8 +137,9 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> Trees:
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([statistics(t) for t in texts], dtype=object)
 
-    known = docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("labelled_id")).select(
-        "labelled_id", "label", features(docs["text"]).alias("x")
+    texts = docs.select("doc_id", "text")  # other columns may be named like those of the labels
+    known = texts.join(F.broadcast(chosen), texts["doc_id"] == F.col("labelled_id")).select(
+        "labelled_id", "label", features(texts["text"]).alias("x")
     ).dropDuplicates(["labelled_id"])
     rows = sorted((r[0], r[1], tuple(r[2])) for r in known.collect())
     return train(np.array([r[2] for r in rows]).reshape(-1, FEATURES), np.array([r[1] for r in rows]))
