@@ -11,6 +11,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.functions.storage import shared_folder
+
 # A table is sent whole to every executor only up to this many bytes.
 BROADCAST_BYTES = 64 << 20
 
@@ -28,17 +30,17 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def durable(df: DataFrame) -> DataFrame:
     """The rows written once to the shared checkpoint folder, so that a lost executor
     costs no more than the current step. The folder is the session's
-    ``spark.checkpoint.dir``; a temporary one is used only where that is unset."""
+    ``spark.checkpoint.dir``; only a single-machine session may leave it unset."""
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return df.checkpoint()
 
 
 def written(df: DataFrame) -> DataFrame:
     """Like ``durable``, for larger tables: a compressed Parquet table in a new folder
     there. It stays until the folder's owner clears it, as the result may read it."""
-    path = f"{_shared_folder(df.sparkSession).rstrip('/')}/roadwatch-{uuid.uuid4().hex}"
+    path = f"{shared_folder(df.sparkSession).rstrip('/')}/roadwatch-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -50,10 +52,6 @@ def with_row_keys(df: DataFrame) -> tuple[DataFrame, str]:
     return written(df.withColumn(name, F.monotonically_increasing_id())), name
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    return spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="roadwatch-checkpoints-")
-
-
 _shipped: set[str] = set()  # applications whose executors have this package
 
 
