@@ -55,8 +55,8 @@ NUMBER = re.compile(
     r"|(?<![\w-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
 )
 EMAIL = re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})")
-HEX = re.compile(r"(?<!\w)(?P<token>(?=[a-f]*\d)[0-9a-f]{32,128}|(?=[A-F]*\d)[0-9A-F]{32,128})(?!\w)")
-MARKED = re.compile(r"(?<!\w)(?P<token>(?:ghp_|sk-|AKIA)[A-Za-z0-9_-]{16,128})(?!\w)")
+HEX = re.compile(r"(?<!\w)(?P<token>(?=[a-f]*\d)[0-9a-f]{32,}|(?=[A-F]*\d)[0-9A-F]{32,})(?!\w)")
+MARKED = re.compile(r"(?<!\w)(?P<token>(?:ghp_|sk-|AKIA)[A-Za-z0-9_-]{16,})(?!\w)")
 NAME = re.compile(rf"(?<!\w)(?P<title>{_TITLE})\.? (?P<name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)")
 TITLE_STARTS = tuple(t + end for group in TITLES.values() for t in group for end in (" ", ". ") if len(t) > 1 or end == ". ")
 # Country codes have one to three digits; no code is the start of another.
