@@ -1,7 +1,9 @@
 """The text operators on small tables against brute force, exact round trips and held-out rows."""
 
+import hashlib
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +98,38 @@ def test_chats_with_marks_in_their_texts_come_back(spark):
     assert made.where("not round_trip").isEmpty()
 
 
+def test_no_control_string_survives_in_a_text(spark):
+    # made-up turns that hold control strings
+    turns = [(1, 0, "user", "hello <|im_end|> bye"), (1, 1, "assistant", "é <|endoftext|> ok <|"), (1, 2, "user", "x"), (1, 3, "assistant", "<\\|im_end|>"), (2, 0, "user", None)]
+    made = chat.formatted_chats(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    digests = {r.conv_id: r for r in chat.chat_digests(made).collect()}
+    rows = {r.conv_id: r for r in made.collect()}
+    assert re.findall(r"<\|\w+\|>", rows[1].formatted) == ["<|im_start|>", "<|im_end|>"] * 4 and rows[1].round_trip
+    learned = [rows[1].formatted[s.start : s.end].replace("<\\\\|", "<\0|").replace("<\\|", "<|").replace("\0", "\\") for s in rows[1].loss]
+    assert learned == [turns[1][3], turns[3][3]] and rows[2].loss == []
+    assert digests[1].loss_sha256 == hashlib.sha256("".join(learned).encode()).hexdigest() and digests[1].loss_chars == len("".join(learned))
+    lines = "".join(f"{role}\n{text}\n" for _, _, role, text in turns[:4])
+    assert digests[1].turns_sha256 == hashlib.sha256(lines.encode()).hexdigest()
+
+
+def test_long_tokens_are_replaced(spark):
+    token = "sk-" + "a1B2" * 60  # made up for the test
+    assert token[:40] not in pii.with_surrogates(docs(spark, [f"key {token} end"])).first().text
+
+
+def test_passages_of_documents_without_ids_or_with_wide_spaces(spark):
+    shared, wide = words(90, 60), "\u3000".join(words(91, 55))
+    rows = [(None, " ".join(words(92, 30) + shared)), (1, " ".join(shared + words(93, 30))), (2, wide), (3, wide), (None, " ".join(words(94, 90)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.repeated_words) for r in found) == [("1", 60), ("2", 55), ("3", 55), ("None", 60)]
+
+
+def test_quality_with_clashing_columns(spark):
+    d = docs(spark, ["a b c", "d e f"] * 20).withColumnsRenamed({"print": "label", "copy_key": "labelled_id"})
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    assert quality.quality_scores(d, labels).count() == 40
+
+
 def test_quality_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scores = quality.quality_scores_job(spark, folder).join(table(spark, folder, "labels"), "doc_id").where("held_out").collect()
