@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from roadwatch.llm.common import prepare_workers, table, written
 
 LEAST_WORDS = 50
+WHITE = r"(?U)[\s\x1c-\x1f]+"  # what Python splits words at
 GRAM = 8
 WINDOW = 32
 
@@ -101,20 +102,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", "text").where("text is not null")
-    key = F.unhex(F.md5("text")).alias("copy_key")
-    n_words = F.size(F.filter(F.split("text", r"\s+"), lambda w: w != "")).alias("n_words")
+    key = F.xxhash64("text").alias("copy_key")
+    n_words = F.size(F.filter(F.split("text", WHITE), lambda w: w != "")).alias("n_words")
     copies = written(texts.select("doc_id", key, n_words))
     groups = copies.groupBy("copy_key").agg(F.count("*").alias("n_copies"), F.first("n_words").alias("n_words"))
-    positions = written(texts.select(key, "text").mapInPandas(_positions, "copy_key binary, position long, gram long"))
+    positions = written(texts.select(key, "text").mapInPandas(_positions, "copy_key long, position int, gram long"))
     shared = positions.groupBy("gram").agg(F.min("copy_key").alias("a"), F.max("copy_key").alias("b")).where("a <> b").select("gram")
     wanted = positions.join(shared, "gram", "left_semi").groupBy("copy_key").agg(F.collect_set("position").alias("positions"))
     one_each = copies.groupBy("copy_key").agg(F.min("doc_id").alias("of_doc"))
     wanted = wanted.join(one_each, "copy_key")
-    found = texts.join(wanted, (texts["doc_id"] == wanted["of_doc"]) & (F.unhex(F.md5(texts["text"])) == wanted["copy_key"])).select("copy_key", "text", "positions")
-    # where rows repeat a document, its runs come repeatedly too
-    runs = written(found.dropDuplicates(["copy_key"]).mapInPandas(_runs, "copy_key binary, first_word long, run long"))
+    same = texts["doc_id"].eqNullSafe(wanted["of_doc"]) & (F.xxhash64(texts["text"]) == wanted["copy_key"])
+    found = texts.join(wanted, same).select("copy_key", "text", "positions")
+    # rows that repeat a document, or copies that all lack an id, come repeatedly
+    runs = written(found.dropDuplicates(["copy_key"]).mapInPandas(_runs, "copy_key long, first_word int, run long"))
     whole = groups.where((F.col("n_copies") > 1) & (F.col("n_words") >= LEAST_WORDS)).select(
-        "copy_key", F.lit(0).cast("long").alias("first_word"), F.col("n_words").cast("long").alias("end_word")
+        "copy_key", F.lit(0).alias("first_word"), F.col("n_words").alias("end_word")
     )
     partly = _joined(_matches(runs)).select("copy_key", "first_word", "end_word").join(whole, "copy_key", "left_anti")
     spans = whole.union(partly).groupBy("copy_key").agg(
