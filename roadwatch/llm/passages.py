@@ -20,11 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import prepare_workers, table, written
+from roadwatch.llm.common import BROADCAST_BYTES, durable, prepare_workers, table, written
 
 LEAST_WORDS = 50
 WHITE = r"(?U)[\s\x1c-\x1f]+"  # what Python splits words at
 GRAM = 8
+HASH_BYTES = 32  # what a hash takes in a broadcast table
 WINDOW = 32
 
 
@@ -74,10 +75,18 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"copy_key": [key] * len(first), "first_word": first, "run": runs[first]})
 
 
+def _shared(rows: DataFrame, name: str) -> DataFrame:
+    """The rows whose hash ``name`` several documents have. Most hashes are in one document only,
+    so the others are often few enough to be sent to the rows instead of the rows to them."""
+    both = durable(rows.groupBy(name).agg(F.min("copy_key").alias("a"), F.max("copy_key").alias("b")).where("a <> b").select(name))
+    if both.count() * HASH_BYTES <= BROADCAST_BYTES:
+        both = F.broadcast(both)
+    return rows.join(both, name, "left_semi")
+
+
 def _matches(runs: DataFrame) -> DataFrame:
     """``copy_key, first_word, end_word`` of the runs that several documents have."""
-    shared = runs.groupBy("run").agg(F.min("copy_key").alias("a"), F.max("copy_key").alias("b")).where("a <> b").select("run")
-    return runs.join(shared, "run", "left_semi").select("copy_key", "first_word", (F.col("first_word") + LEAST_WORDS).alias("end_word"))
+    return _shared(runs, "run").select("copy_key", "first_word", (F.col("first_word") + LEAST_WORDS).alias("end_word"))
 
 
 def _joined(matches: DataFrame) -> DataFrame:
@@ -107,8 +116,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     copies = written(texts.select("doc_id", key, n_words))
     groups = copies.groupBy("copy_key").agg(F.count("*").alias("n_copies"), F.first("n_words").alias("n_words"))
     positions = written(texts.select(key, "text").mapInPandas(_positions, "copy_key long, position int, gram long"))
-    shared = positions.groupBy("gram").agg(F.min("copy_key").alias("a"), F.max("copy_key").alias("b")).where("a <> b").select("gram")
-    wanted = positions.join(shared, "gram", "left_semi").groupBy("copy_key").agg(F.collect_set("position").alias("positions"))
+    wanted = _shared(positions, "gram").groupBy("copy_key").agg(F.collect_set("position").alias("positions"))
     one_each = copies.groupBy("copy_key").agg(F.min("doc_id").alias("of_doc"))
     wanted = wanted.join(one_each, "copy_key")
     same = texts["doc_id"].eqNullSafe(wanted["of_doc"]) & (F.xxhash64(texts["text"]) == wanted["copy_key"])
