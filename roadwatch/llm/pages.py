@@ -48,7 +48,13 @@ TOKEN = re.compile(
     re.I | re.S,
 )
 NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
-HIDDEN = re.compile(r"(?i)(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true")
+HIDDEN = re.compile(r"(?i)\bstyle\s*=\s*(?:\"[^\"]*display\s*:\s*none|'[^']*display\s*:\s*none)|\baria-hidden\s*=\s*[\"']?true")
+VALUE = re.compile(r"\"[^\"]*\"|'[^']*'")
+HIDDEN_NAME = re.compile(r"(?i)(?:^|\s)hidden(?:\s|=|/|$)")
+# Inside an article a name may say what the text is about, as in "related-work". There it marks an
+# element only if nothing but such words is left of it, and never a heading or paragraph.
+PLAIN = re.compile(r"(?i)[\s_-](?:area|bar|block|box|buttons?|container|form|links?|list|section|wrapper)(?=$|[\s_-])")
+TEXTUAL = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 li p pre table td th".split())
 
 
 class Element:
@@ -95,14 +101,22 @@ def parse(page: str) -> Element:
     return root
 
 
-def is_marked(element: Element, in_article: bool) -> bool:
-    """Whether its tag or its names say that an element is not part of the text."""
+def _marks(name: str) -> bool:
+    """Whether a class, id or role consists of marking words alone."""
+    return any(all(MARKED.search(word) for word in re.split("[_-]+", PLAIN.sub("", part)) if word) for part in name.split())
+
+
+def is_marked(element: Element, in_article: bool, around: bool = False) -> bool:
+    """Whether its tag or its names say that an element is not part of the text. ``around`` tells
+    that the element may still hold the article."""
     if element.tag in DROPPED or (element.tag == "header" and not in_article):
         return True
     if not element.attributes or element.tag in ("html", "body", "article", "main") and "omment" not in element.attributes:
         return False
-    if HIDDEN.search(element.attributes):
+    if HIDDEN.search(element.attributes) or HIDDEN_NAME.search(VALUE.sub('""', element.attributes)):
         return True
+    if in_article and not around:
+        return element.tag not in TEXTUAL and any(_marks(a or b or c) for a, b, c in NAMED.findall(element.attributes))
     return any(MARKED.search(a or b or c) for a, b, c in NAMED.findall(element.attributes))
 
 
@@ -112,11 +126,11 @@ def article_of(element: Element) -> Element | None:
     waiting = [element]
     while waiting:
         now = waiting.pop()
-        if now.tag == "article" and not is_marked(now, True):
+        if now.tag == "article" and not is_marked(now, True, around=True):
             return now
         if now.tag == "main" and found is None:
             found = now
-        waiting += [p for p in reversed(now.parts) if isinstance(p, Element) and not is_marked(p, True)]
+        waiting += [p for p in reversed(now.parts) if isinstance(p, Element) and not is_marked(p, True, around=True)]
     return found
 
 

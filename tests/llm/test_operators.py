@@ -154,6 +154,13 @@ def test_page_text_without_surroundings(spark):
     assert found == {i: f"T{i} & x\none two{i}\nthree {i}" for i in range(8)} | {9: ""}
 
 
+def test_names_inside_an_article_may_be_its_subject():
+    kept = ['<h2 id="related-work">A</h2>', '<section id="side-effects">B</section>', '<p class="share-price">C</p>', '<p title="a hidden gem">D</p>', '<p class="notice">E</p>']
+    left_out = ['<div class="social-share">x</div>', '<div class="box ad">x</div>', '<section id="comments">x</section>', "<div hidden>x</div>", '<div style="display: none">x</div>', '<div class="newsletter_form">x</div>']
+    page = f"<body><div class='related-posts'><article>other</article></div><article>{''.join(a + b for a, b in zip(kept + [''], left_out))}</article>"
+    assert pages.main_text(page) == "A\nB\nC\nD\nE"
+
+
 def test_licence_notices(spark):
     texts = ["some prose\nReleased under the MIT License.", "He asked permission to go home early.", "Licensed under the Apache License, Version 2.0."]
     found = licences.licence_notices(docs(spark, texts * 5)).where("family <> 'unknown'").select("family", "paragraph").distinct().collect()
