@@ -1,7 +1,7 @@
 """Replace personal data in documents by keyed surrogates of the same kind.
 
-Detected: e-mail addresses, phone numbers, IPv4 addresses, long card-like numbers,
-access tokens, and names after a form of address with their further mentions in the same
+Detected: e-mail addresses, phone numbers, IPv4 addresses, card numbers with a
+valid check digit, access tokens, and names after a form of address with their further mentions in the same
 document, in full or by the last word. A surrogate is derived from a secret
 key and the value, so the same value gets the same surrogate everywhere (coreference),
 and it keeps the value's format: digits stay digits, punctuation stays in place, a valid
@@ -45,6 +45,8 @@ SYLLABLES = {
     "cyrillic": ["ба", "вол", "гор", "дем", "кар", "лев", "мар", "нов", "пет", "ров", "сид", "тар"],
 }
 
+PATIENCE = 3  # redrawn surrogates that keep the length of their value
+
 _TITLE = "|".join(t for group in TITLES.values() for t in group)
 # Each kind of pattern runs only where a cheaper test finds a reason to.
 NUMBER_RUN = re.compile(r"[\d+(][\d .()+-]{5,}\d")
@@ -102,6 +104,8 @@ def entities(text: str | None) -> list[tuple[str, str, int, int]]:
         value = m[kind]
         if kind == "ip" and any(int(x) > 255 for x in value.split(".")):
             continue
+        if kind == "card" and _luhn(re.sub(r"\D", "", value)):  # some other long number
+            continue
         if kind == "name":
             kind = "name_f" if m["title"] in TITLES["f"] else "name_m"
         found.append((m.end() - len(value), -m.end(), kind, value))
@@ -147,12 +151,15 @@ def _luhn(digits: str) -> int:
 
 
 def surrogate(kind: str, value: str, attempt: int = 0, key: bytes = KEY) -> str:
-    """The replacement of one value. Other attempts give other replacements."""
+    """The replacement of one value. Other attempts give other replacements. After
+    ``PATIENCE`` of them a short number or address also grows, as its form may have no
+    value left that is free."""
     draw = _draw(key, kind, canonical(kind, value), attempt)
+    grown = max(0, attempt - PATIENCE)
     if kind == "email":
         local, _, domain = value.lower().rpartition("@")
         names, _, top = domain.rpartition(".")
-        return f"{_alike(local, draw)}@{_alike(names, _draw(key, 'domain', names, 0))}.{top}"
+        return f"{_alike(local + 'x' * grown, draw)}@{_alike(names, _draw(key, 'domain', names, 0))}.{top}"
     if kind == "ip":
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
     if kind in ("phone", "card"):
@@ -160,10 +167,11 @@ def surrogate(kind: str, value: str, attempt: int = 0, key: bytes = KEY) -> str:
         country = COUNTRY.match(canonical(kind, value))
         kept = len(country[1]) if country else 0
         new = digits[:kept] + "".join(str(next(draw) % 10) for _ in digits[kept:])
-        if kind == "card" and _luhn(digits) == 0:
+        if kind == "card":
             new = next(x for d in "0123456789" if _luhn(x := new[:-1] + d) == 0)
         fill = iter(new)
-        return "".join(next(fill) if c.isdigit() else c for c in value)
+        more = "".join(str(next(draw) % 10) for _ in range(grown)) if kind == "phone" else ""
+        return "".join(next(fill) if c.isdigit() else c for c in value) + more
     if kind == "token":
         prefix = re.match(r"ghp_|sk-|AKIA|", value)[0]
         return prefix + _alike(value[len(prefix) :], draw, hexadecimal=not prefix)

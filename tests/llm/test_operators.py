@@ -117,6 +117,19 @@ def test_long_tokens_are_replaced(spark):
     assert token[:40] not in pii.with_surrogates(docs(spark, [f"key {token} end"])).first().text
 
 
+def test_only_numbers_with_a_valid_check_digit_are_cards(spark):
+    # made-up numbers
+    text = "ISBN 9783161484101, at 1794000000123, in 1990 1991 1992 1993, card 4539 1488 0343 6467"
+    changed = pii.with_surrogates(docs(spark, [text])).first().text
+    assert changed.startswith(text[:-19]) and changed != text and pii._luhn(re.sub(r"\D", "", changed[-19:])) == 0
+
+
+def test_surrogates_differ_where_every_short_form_is_taken(spark):
+    every = [f"{c}@mail.example.com" for c in "abcdefghijklmnopqrstuvwxyz"]  # made up for the test
+    changed = [r.text for r in pii.with_surrogates(docs(spark, every)).collect()]
+    assert len(set(changed)) == 26 and not set(changed) & set(every)
+
+
 def test_passages_of_documents_without_ids_or_with_wide_spaces(spark):
     shared, wide = words(90, 60), "\u3000".join(words(91, 55))
     rows = [(None, " ".join(words(92, 30) + shared)), (1, " ".join(shared + words(93, 30))), (2, wide), (3, wide), (None, " ".join(words(94, 90)))]
