@@ -13,21 +13,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.columns import seconds_to_micros, to_micros
+from roadwatch.functions.columns import micros, seconds_to_micros, to_micros
 from roadwatch.functions.storage import shared_folder
 from roadwatch.operators import dashboard as D
+from roadwatch.operators import encounters as EN
 from roadwatch.operators import enrich as E
 from roadwatch.operators import history as H
 from roadwatch.operators import motion as M
 from roadwatch.operators import safety as S
 from roadwatch.operators import stats as ST
+from roadwatch.operators import tracks as TR
 from roadwatch.operators.dashboard import KPI_HISTORY_SQL, KPI_RANGE_SQL, READ_RESULT_SQL, STALENESS_SQL
 from roadwatch.operators.enrich import VEHICLE_MODELS_SQL
 from roadwatch.operators.motion import PREVIOUS_READINGS_SQL, VEHICLE_MOTION_CORRECTED_SQL, VEHICLE_MOTION_SQL
 from roadwatch.operators.readings import READING_COLUMNS, READINGS_SQL, all_readings, hot_plates, readings, upsert_readings
+from roadwatch.operators.timeline import hot_keys
 from roadwatch.plans import ingest as I
 from roadwatch.plans import replay as RP
 from roadwatch.plans import reports as RE
+from roadwatch.plans import road_records as RR
 from roadwatch.plans.archive import ARCHIVE_SQL_TAIL, archive_store
 from roadwatch.plans.restate import restate_road_days
 from roadwatch.rules import CORRECTED, LITERAL, Rules
@@ -282,6 +286,12 @@ def _all_readings(spark, data_dir, as_of):
     return all_readings(_log(spark, data_dir), table(spark, data_dir, "position_history"), as_of)
 
 
+def _hot_in_all(spark, data_dir):
+    """The plates to split, counted on the tables themselves rather than on the readings derived from them."""
+    history = table(spark, data_dir, "position_history")
+    return hot_plates(_log(spark, data_dir).select("plate", "event_time").unionByName(history.select("plate", "event_time")))
+
+
 def vehicle_trips_job(spark, data_dir, *, as_of=REPORT_AS_OF):
     return H.vehicle_trips(_all_readings(spark, data_dir, as_of))
 
@@ -308,6 +318,31 @@ def restate_road_days_job(spark, data_dir, *, rules: Rules = LITERAL, out_dir: s
     return restate_road_days(table(spark, data_dir, "position_history"), out_dir or work_dir(spark, "road-days"), rules)
 
 
+def crashes_job(spark, data_dir, *, as_of=REPORT_AS_OF):
+    return EN.crashes(_all_readings(spark, data_dir, as_of), hot=_hot_in_all(spark, data_dir))
+
+
+def travel_pairs_job(spark, data_dir, *, as_of=REPORT_AS_OF):
+    return EN.travel_pairs(_all_readings(spark, data_dir, as_of))
+
+
+def vehicle_tracks_job(spark, data_dir, *, as_of=REPORT_AS_OF):
+    log = _log(spark, data_dir)
+    return TR.vehicle_tracks(readings(log, as_of), hot=hot_keys(log, ["plate", "road"], micros("event_time")))
+
+
+def road_limits_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    """Each road's limits over time; the readings that contradict them are written as a table."""
+    rows = _all_readings(spark, data_dir, as_of)
+    return RR.road_limits(rows, _latest_roads(spark, data_dir), out_dir or work_dir(spark, "road-limits"))
+
+
+def road_weeks_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
+    """Each road's last seven days, from one written summary per road and day."""
+    rows = M.vehicle_motion(_all_readings(spark, data_dir, as_of), CORRECTED, hot=_hot_in_all(spark, data_dir))
+    return RR.road_spans(RR.summarise_road_days(rows, out_dir or work_dir(spark, "road-weeks")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states what the job of the same name returns, over views named like the
 # tables; ``{as_of}`` is replaced by an ISO UTC time.

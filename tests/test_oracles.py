@@ -6,7 +6,9 @@ import pytest
 
 from roadwatch import jobs as J
 from roadwatch import testing
+from roadwatch.operators import encounters as EN
 from roadwatch.operators import history as H
+from roadwatch.plans.road_records import ROAD_LIMITS_SQL
 
 CASES = {
     "upsert_readings": (J.upsert_readings_job, J.UPSERT_READINGS_SQL),
@@ -66,6 +68,9 @@ CASES = {
     "shared_plates": (J.shared_plates_job, H.SHARED_PLATES_SQL),
     "road_hotspots": (J.road_hotspots_job, H.ROAD_HOTSPOTS_SQL),
     "restate_road_days": (J.restate_road_days_job, H.RESTATED_ROAD_DAYS_SQL),
+    "crashes": (J.crashes_job, EN.CRASHES_SQL),
+    "travel_pairs": (J.travel_pairs_job, EN.TRAVEL_PAIRS_SQL),
+    "road_limits": (J.road_limits_job, ROAD_LIMITS_SQL),
     "dashboard_pages": (J.dashboard_pages_job, J.DASHBOARD_PAGES_SQL),
     "refresh_dashboard_results": (J.refresh_dashboard_results_job, J.REFRESH_RESULTS_SQL),
     "feed_to_dashboard": (J.feed_to_dashboard_job, J.FEED_TO_DASHBOARD_SQL),
@@ -96,6 +101,7 @@ SEGMENTED = [
     "shared_plates",
     "road_hotspots",
     "restate_road_days",
+    "crashes",
 ]
 
 
@@ -111,7 +117,7 @@ def test_matches_sql_on_dirty_tables(spark, name):
 
 @pytest.mark.parametrize("name", [
     "vehicle_motion", "over_speed", "banned_vehicles", "driving_status", "road_stats", "vehicle_trips", "fines_ledger", "road_hours",
-    "shared_plates", "road_hotspots", "restate_road_days", "dashboard_pages", "feed_to_dashboard",
+    "shared_plates", "road_hotspots", "restate_road_days", "crashes", "travel_pairs", "road_limits", "dashboard_pages", "feed_to_dashboard",
 ])
 def test_matches_sql_at_sf001(spark, name):
     job, sql = CASES[name]
