@@ -53,6 +53,12 @@ class Vocabulary:
                     merge[left << 32 | right] = rank
         self.pairs = np.array(sorted(merge), dtype=np.int64)
         self.ranks = np.array([merge[p] for p in self.pairs.tolist()] or [-1], dtype=np.int64)
+        # Tokens that only merge on at higher ranks than their own: all their places can merge at once.
+        onward = np.full(len(self.tokens) + 1, len(self.tokens), dtype=np.int64)
+        if merge:
+            for side in (self.pairs >> 32, self.pairs & 0xFFFFFFFF):
+                np.minimum.at(onward, side, self.ranks)
+        self.in_order = onward > np.arange(len(onward))
         self.of_byte = np.array([ranks.get(bytes((b,)), -1) for b in range(256)], dtype=np.int64)
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -91,9 +97,10 @@ class PairIndex:
 def replay(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
     """The token ids of each word, as little-endian 32-bit integers in one string.
 
-    A word takes one merge at a time, its leftmost of the lowest rank; further places of
-    that rank in the word go back to the index, as the merge may have opened an earlier
-    one beside it.
+    A word merges its leftmost place of the lowest rank first. Where the new token only
+    merges on at higher ranks, all places of that rank merge at once, of overlapping ones
+    every other. Else a word takes one merge at a time and its further places go back to the
+    index, as the merge may have opened one of a lower rank beside it.
     """
     if not words:
         return []
@@ -113,18 +120,26 @@ def replay(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
         stands = vocabulary.merged(token[i], token[j]) == rank  # else a neighbour has been merged since
         if not stands.all():
             i, j = i[stands], j[stands]
-        if len(i) > 1:
+        if not len(i):
+            continue
+        if len(i) > 1 and vocabulary.in_order[rank]:
+            n = np.arange(len(i))
+            apart = np.concatenate(([True], i[1:] != j[:-1]))
+            first = np.maximum.accumulate(np.where(apart, n, 0))  # of each run of overlapping places
+            taken = (n - first) % 2 == 0
+            i, j = i[taken], j[taken]
+        elif len(i) > 1:
             of = word[i]
             later = np.concatenate(([False], of[1:] == of[:-1]))
             if later.any():
                 index.add(np.full(np.count_nonzero(later), rank), i[later])
                 i, j = i[~later], j[~later]
-        k, h = after[j], before[i]
+        k = after[j]
         token[i], token[j] = rank, -1
         after[i], before[k] = k, i
-        left, right = token[h], token[k]
-        new = np.full(len(i), rank)
-        index.add(vocabulary.merged(np.concatenate((left, new)), np.concatenate((new, right))), np.concatenate((h, i)))
+        alone = np.concatenate((k[:-1] != i[1:], [True]))  # else the next new token adds the pair between them
+        touched = np.concatenate((before[i], i[alone]))
+        index.add(vocabulary.merged(token[touched], token[after[touched]]), touched)
     alive = token >= 0
     last = (np.cumsum(alive)[ends] * 4).tolist()
     packed = token[alive].astype("<u4").tobytes()

@@ -82,7 +82,7 @@ def test_token_ids_decode_and_match_the_tokenizer_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
     ranks = bpe.read_ranks(spark, path)
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    texts = ["aaaaaaaaaaaaaaa", "  \n\n x\t", "<|endoftext|> hi", "日本語🙂🙂 мама", "\0a", "ababcabcab" * 9, "", None, " ".join(words(5, 300))]
+    texts = ["aaaaaaaaaaaaaaa", "  \n\n x\t", "<|endoftext|> hi", "日本語🙂🙂 мама", "\0a", "ababcabcab" * 9, "z" * 300_001 + " " + "aab" * 20_000, "", None, " ".join(words(5, 300))]
     for r in bpe.encoded(docs(spark, texts), path).collect():
         text = texts[r.doc_id] or ""
         ids = [int.from_bytes(r.token_ids[i : i + 4], "little") for i in range(0, len(r.token_ids), 4)]
