@@ -1,11 +1,12 @@
 """Replace personal data in documents by keyed surrogates of the same kind.
 
-Detected: e-mail addresses, phone numbers, IPv4 addresses, card numbers with a
-valid check digit, access tokens, and names after a form of address with their further mentions in the same
-document, in full or by the last word. A surrogate is derived from a secret
-key and the value, so the same value gets the same surrogate everywhere (coreference),
-and it keeps the value's format: digits stay digits, punctuation stays in place, a valid
-card number stays valid, a name keeps its gender and script.
+Detected: e-mail addresses, phone numbers, IP addresses, US social security numbers, card
+and bank account numbers (IBAN) with valid check digits, access tokens, and names after a form of
+address with their further mentions in the same document, in full or by the last word. A
+surrogate is derived from a secret key and the value, so the same value gets the same
+surrogate everywhere (coreference), a surname also apart from its given name. It keeps the
+value's format: digits stay digits, punctuation stays in place, check digits stay valid, a
+name keeps its gender and script.
 
 Two values could draw the same surrogate, or a surrogate could equal a value that really
 occurs. Spark compares the surrogates of all distinct values in the corpus with each
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -54,8 +56,11 @@ NUMBER = re.compile(
     r"(?<![\w.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)"
     r"|(?P<phone>(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
     r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-]))"
+    r"|(?<![\w-])(?P<ssn>(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4})(?![\w-])"
     r"|(?<![\w-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
 )
+IBAN = re.compile(r"(?<!\w)(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)")
+IPV6 = re.compile(r"(?<![\w:])(?P<ipv6>(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4})(?![\w:])")
 EMAIL = re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})")
 HEX = re.compile(r"(?<!\w)(?P<token>(?=[a-f]*\d)[0-9a-f]{32,}|(?=[A-F]*\d)[0-9A-F]{32,})(?!\w)")
 MARKED = re.compile(r"(?<!\w)(?P<token>(?:ghp_|sk-|AKIA)[A-Za-z0-9_-]{16,})(?!\w)")
@@ -73,6 +78,9 @@ def _matches(text: str) -> Iterator[re.Match]:
     if DIGIT.search(text):
         for run in NUMBER_RUN.finditer(text):
             yield from NUMBER.finditer(text, run.start(), run.end() + 1)
+        yield from IBAN.finditer(text)
+        if "::" in text or text.count(":") > 6:
+            yield from IPV6.finditer(text)
         if LONG_HEX.search(text):
             yield from HEX.finditer(text)
     if "ghp_" in text or "sk-" in text or "AKIA" in text:
@@ -106,6 +114,8 @@ def entities(text: str | None) -> list[tuple[str, str, int, int]]:
             continue
         if kind == "card" and _luhn(re.sub(r"\D", "", value)):  # some other long number
             continue
+        if kind == "iban" and _mod97(value) != 1 or kind == "ipv6" and not _is_ipv6(value):
+            continue
         if kind == "name":
             kind = "name_f" if m["title"] in TITLES["f"] else "name_m"
         found.append((m.end() - len(value), -m.end(), kind, value))
@@ -118,11 +128,22 @@ def entities(text: str | None) -> list[tuple[str, str, int, int]]:
     return out
 
 
+def parts(kind: str, value: str) -> list[tuple[str, str]]:
+    """What gets a surrogate of its own: given name and surname of a name, so that a person
+    stays the same where only the surname is repeated; else the whole value."""
+    if not kind.startswith("name"):
+        return [(kind, value)]
+    *given, surname = value.split(" ")
+    return [(kind.replace("name", "given"), g) for g in given] + [("surname", surname)]
+
+
 def canonical(kind: str, value: str) -> str:
     """One spelling for all ways to write the same value."""
     if kind in ("phone", "card"):
         return "+" * value.startswith("+") + re.sub(r"\D", "", value)
-    return value.lower() if kind == "email" else value
+    if kind == "iban":
+        return value.replace(" ", "")
+    return value.lower() if kind in ("email", "ipv6") else value
 
 
 def _draw(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
@@ -150,8 +171,21 @@ def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def _mod97(iban: str) -> int:
+    plain = iban.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def _is_ipv6(value: str) -> bool:
+    """Whether this is an address of three groups or more (``a::b`` also occurs in code)."""
+    try:
+        return bool(ipaddress.IPv6Address(value)) and sum(map(bool, value.split(":"))) > 2
+    except ValueError:
+        return False
+
+
 def surrogate(kind: str, value: str, attempt: int = 0, key: bytes = KEY) -> str:
-    """The replacement of one value. Other attempts give other replacements. After
+    """The replacement of one of the ``parts``. Other attempts give other replacements. After
     ``PATIENCE`` of them a short number or address also grows, as its form may have no
     value left that is free."""
     draw = _draw(key, kind, canonical(kind, value), attempt)
@@ -162,6 +196,15 @@ def surrogate(kind: str, value: str, attempt: int = 0, key: bytes = KEY) -> str:
         return f"{_alike(local + 'x' * grown, draw)}@{_alike(names, _draw(key, 'domain', names, 0))}.{top}"
     if kind == "ip":
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
+    if kind == "ipv6":
+        return _alike(value, draw, hexadecimal=True)
+    if kind == "ssn":
+        return f"{100 + next(draw) % 566}-{1 + next(draw) % 99:02}-{1 + next(draw) % 9999:04}"
+    if kind == "iban":
+        plain = canonical(kind, value)
+        body = _alike(plain[4:], draw)
+        fill = iter(f"{plain[:2]}{98 - _mod97(plain[:2] + '00' + body):02}{body}")
+        return "".join(c if c == " " else next(fill) for c in value)
     if kind in ("phone", "card"):
         digits = canonical(kind, value).removeprefix("+")
         country = COUNTRY.match(canonical(kind, value))
@@ -176,18 +219,21 @@ def surrogate(kind: str, value: str, attempt: int = 0, key: bytes = KEY) -> str:
         prefix = re.match(r"ghp_|sk-|AKIA|", value)[0]
         return prefix + _alike(value[len(prefix) :], draw, hexadecimal=not prefix)
     script = "cyrillic" if re.search(r"[а-яА-Я]", value) else "latin"
-    given, syllables = GIVEN[script, kind[-1]], SYLLABLES[script]
-    surname = "".join(syllables[next(draw) % len(syllables)] for _ in range(3 + attempt)).capitalize()
-    return f"{given[next(draw) % len(given)]} {surname}" if " " in value else surname
+    syllables = SYLLABLES[script]
+    if kind == "surname":
+        return "".join(syllables[next(draw) % len(syllables)] for _ in range(3 + attempt)).capitalize()
+    given = GIVEN[script, kind[-1]]
+    return "".join(given[next(draw) % len(given)] for _ in range(1 + attempt)).capitalize()
 
 
 def replaced(text: str | None, attempts: dict[tuple[str, str], int], key: bytes = KEY) -> str | None:
     """The text with every entity replaced; ``attempts`` holds the redrawn values."""
-    parts, at = [], 0
+    out, at = [], 0
     for kind, value, start, end in entities(text):
-        parts += [text[at:start], surrogate(kind, value, attempts.get((kind, canonical(kind, value)), 0), key)]
+        new = [surrogate(k, v, attempts.get((k, canonical(k, v)), 0), key) for k, v in parts(kind, value)]
+        out += [text[at:start], " ".join(new)]
         at = end
-    return text if not parts else "".join(parts) + text[at:]
+    return text if not out else "".join(out) + text[at:]
 
 
 ENTITY_TYPE = "array<struct<kind:string,value:string,shown:string>>"
@@ -199,7 +245,7 @@ def redrawn_values(docs: DataFrame, key: bytes = KEY) -> DataFrame:
 
     @F.pandas_udf(ENTITY_TYPE)
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([list({(k, canonical(k, v), v) for k, v, *_ in entities(t)}) for t in texts])
+        return pd.Series([list({(k, canonical(k, v), v) for kind, value, *_ in entities(t) for k, v in parts(kind, value)}) for t in texts])
 
     @F.pandas_udf("string")
     def drawn(kind: pd.Series, shown: pd.Series, attempt: pd.Series) -> pd.Series:
@@ -213,7 +259,8 @@ def redrawn_values(docs: DataFrame, key: bytes = KEY) -> DataFrame:
         # of the values that drew the same surrogate the smallest keeps it
         keeps = now.groupBy("kind", "drawn").agg(F.min("value").alias("keeper"))
         taken = now.join(keeps.where("keeper is not null"), ["kind", "drawn"]).where("value <> keeper").select("kind", "value")
-        occurs = now.join(real, F.expr("kind = k and drawn = v"), "left_semi").select("kind", "value")
+        # given names are few and say nothing without the surname
+        occurs = now.where("kind not like 'given%'").join(real, F.expr("kind = k and drawn = v"), "left_semi").select("kind", "value")
         clash = durable(taken.union(occurs).distinct())
         if clash.isEmpty():
             break

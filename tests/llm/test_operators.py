@@ -230,6 +230,26 @@ def test_surrogates_follow_further_mentions_and_spellings(spark):
     texts = ["Mrs Anna Smith called. Anna Smith left. Smith is back, the Smithsons are not.", "+49 30 1234567 or +49301234567"]
     named, numbers = (r.text for r in pii.with_surrogates(docs(spark, texts)).orderBy("doc_id").collect())
     first = named.split(" called. ")[0].removeprefix("Mrs ")
+    assert f" {first.split(' ')[1]} is back" in named
     assert f"called. {first} left." in named and "Smith " not in named and "Smithsons" in named
     spaced, joined = numbers.split(" or ")
     assert spaced.replace(" ", "") == joined != "+49301234567" and joined.startswith("+49")
+
+
+def test_account_numbers_and_addresses_keep_their_form(spark):
+    # made-up personal data, and text that only looks like it
+    text = "IBAN DE89 3704 0044 0532 0130 00, SSN 219-09-9999, host 2001:db8::8a2e:370:7334"
+    other = "std::vector a::b at 12:30:45, order DE12 3456 7890 1234 5678 00"
+    changed, same = (r.text for r in pii.with_surrogates(docs(spark, [text, other])).orderBy("doc_id").collect())
+    assert same == other and [e[0] for e in pii.entities(changed)] == ["iban", "ssn", "ipv6"]
+    assert re.sub(r"\w", "x", changed) == re.sub(r"\w", "x", text)
+    assert not {v for _, v, *_ in pii.entities(text)} & {v for _, v, *_ in pii.entities(changed)}
+
+
+def test_men_and_women_of_different_surnames_stay_apart(spark):
+    # made-up names
+    texts = [f"{title} {given} {a}{b}son wrote." for title, given in (("Mrs", "Eva"), ("Mr", "Tom")) for a in "BCDFGH" for b in ("al", "er", "in")]
+    texts += ["Mrs Ida Berson wrote."]
+    names = [r.text.split(" ")[1:3] for r in pii.with_surrogates(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert len({tuple(n) for n in names}) == len(texts) and len({n[1] for n in names}) == 18
+    assert names[1][1] == names[19][1] == names[-1][1]
