@@ -2,20 +2,22 @@
 
 Every paragraph is described by which word n-grams of known licence notices it contains. A
 multinomial logistic regression with a sparsity penalty names the licence family or
-"none". It is trained on the driver on the notices below, whole and in part, on ordinary
-sentences that use the same phrases, and on a bounded sample of the corpus's own paragraphs. The probability a notice must reach is calibrated on corpus
-paragraphs that were held back; below it a paragraph is ``unknown``. A confident
-prediction is also compared with the family's templates, which must share enough of their
-n-grams with the paragraph. The corpus is read and scored with DataFrame functions only.
+"none". It is trained on the notices below, whole and in part, on ordinary sentences that
+use the same phrases, and on half of all different paragraphs of the corpus. The probability
+a notice must reach is calibrated on the other half; below it a paragraph is ``unknown``. A
+confident prediction is also compared with the family's templates, which must share enough of
+their n-grams with the paragraph. The corpus is read once, and described, counted and scored
+with DataFrame functions. Only the counts of different descriptions reach the regression.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import computed_once, table
+from roadwatch.llm.common import computed_once, durable, prepare_workers, table, written
 
 # Sentences by which licences are stated, by family.
 NOTICES = {
@@ -106,10 +108,12 @@ ORDINARY = [
     "Two tables are reserved for the guests.",
 ]
 FAMILIES = ["none", *NOTICES]
-SAMPLE_DOCUMENTS = 500  # documents whose paragraphs are examples of "none", half of them held back
+PARAGRAPH_WEIGHT, CORPUS_WEIGHT = 0.1, 200.0  # in training: of a paragraph of the corpus, and of all of them at most
 FALSE_ALARMS = 0.001  # share of held-back paragraphs that may reach the calibrated probability
 LEAST_PROBABILITY = 0.5
 STEPS, SPARSITY = 400, 0.0003  # of the training
+KINDS = 5000  # different descriptions that one task trains on; where there are more, the mean of several regressions is taken
+BINS = 10_000  # of probabilities, for their calibration
 LEAST_SHARED = 0.6  # of a template's, or the paragraph's, n-grams
 
 
@@ -160,10 +164,10 @@ def fit(signs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarra
 
 
 class LicenceModel:
-    """The vocabulary, the regression's weights and the calibrated probability."""
+    """The vocabulary and the templates; once trained, also the regression's weights and the
+    calibrated probability."""
 
-    def __init__(self, docs: DataFrame):
-        spark = docs.sparkSession
+    def __init__(self, spark: SparkSession):
         examples = [(int(r[0]), tuple(r[1])) for r in with_ngrams(_examples(spark)).select("label", "grams").collect()]
         whole = spark.createDataFrame([(f, n) for f, notices in NOTICES.items() for n in notices], "family string, body string")
         self.templates: dict[str, list] = {}
@@ -174,34 +178,59 @@ class LicenceModel:
         ordinary = [tuple(r[0]) for r in with_ngrams(ordinary).select(self.signs(F.col("grams"))).collect()]
         # a part that ordinary sentences have too is no sign of a notice
         examples = [(label, grams) for label, grams in examples if not any(set(grams) <= set(o) for o in ordinary)]
-        # documents in an order that depends on their text alone
-        sample = docs.select(F.lit(0).alias("doc_id"), "text").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS)
-        known = self.signs(F.col("grams"))
-        n_grams = F.size(F.array_distinct("grams"))
-        rows = sorted({(r[0], tuple(r[1]), r[2]) for r in with_ngrams(paragraphs(sample)).select(F.xxhash64("body"), known, n_grams).collect()})
-        templates = [set(grams) for own in self.templates.values() for grams in own]
-        prose = [r for _, r, n in rows if not r or not any(len(t.intersection(r)) >= 0.5 * min(len(t), n) for t in templates)]
-        place = {g: i for i, g in enumerate(self.vocabulary)}
         # most paragraphs have no sign at all, also where the corpus is too small to show it
-        training = [(0, (), 500.0), *((label, grams, 1.0) for label, grams in examples)]
-        training += [*((0, o, 5.0) for o in ordinary), *((0, r, 0.1) for r in prose[::2])]
-        distinct = {}
-        for label, grams, weight in training:
-            distinct[label, frozenset(grams)] = distinct.get((label, frozenset(grams)), 0) + weight
-        x = self._matrix([grams for _, grams in distinct], place)
-        self.weights = fit(x, np.array([label for label, _ in distinct]), np.array(list(distinct.values())))
-        held_back = self._matrix(prose[1::2], place)
-        score = np.hstack((held_back, np.ones((len(held_back), 1)))) @ self.weights
-        p = np.exp(score - score.max(axis=1, keepdims=True)) if len(score) else np.ones((1, len(FAMILIES)))
-        alarms = np.sort((p[:, 1:] / p.sum(axis=1, keepdims=True)).max(axis=1))
-        self.least = float(np.clip(alarms[int((1 - FALSE_ALARMS) * (len(alarms) - 1))], LEAST_PROBABILITY, 0.9))
+        known = [(0, (), 500.0), *((label, grams, 1.0) for label, grams in examples), *((0, o, 5.0) for o in ordinary)]
+        self.known = [(label, tuple(sorted(set(grams))), weight) for label, grams, weight in known]
 
-    @staticmethod
-    def _matrix(rows: list, place: dict[str, int]) -> np.ndarray:
-        x = np.zeros((len(rows), len(place)))
-        for i, grams in enumerate(rows):
-            x[i, [place[g] for g in grams]] = 1
-        return x
+    def described(self, docs: DataFrame) -> DataFrame:
+        """``doc_id, paragraph, key, body, signs, n_grams`` of every paragraph, ``key`` being a
+        hash of its body. The body itself is kept only where there are signs."""
+        rows = computed_once(with_ngrams(paragraphs(docs)), signs=F.sort_array(self.signs(F.col("grams"))))
+        signed = F.size("signs") > 0
+        return written(rows.select(
+            "doc_id", "paragraph", F.xxhash64("body").alias("key"), F.when(signed, F.col("body")).alias("body"), "signs",
+            F.when(signed, F.size(F.array_distinct("grams"))).otherwise(0).alias("n_grams"),
+        ))
+
+    def train(self, described: DataFrame) -> None:
+        """Learn from the known notices and sentences and from every different paragraph that
+        is not much like a notice: even keys are examples of "none", odd ones calibrate."""
+        spark = described.sparkSession
+        templates = F.array(*[F.array(*map(F.lit, t)) for own in self.templates.values() for t in own])
+        like = F.exists(templates, lambda t: F.size(F.array_intersect("signs", t)) >= 0.5 * F.least(F.size(t), F.col("n_grams")))
+        prose = described.select("key", "signs", "n_grams").distinct().where((F.size("signs") == 0) | ~like)
+        kinds = durable(prose.groupBy((F.col("key") % 2 == 0).alias("taught"), "signs").agg(F.count("*").alias("n")))
+        sizes = {r[0]: r[1] for r in kinds.groupBy("taught").agg(F.sum("n")).collect()}
+
+        each = min(PARAGRAPH_WEIGHT, CORPUS_WEIGHT / sizes.get(True, 1))
+        taught = kinds.where("taught")
+        parts = taught.count() // KINDS + 1
+        empty = spark.range(parts).select(F.col("id").alias("part"), F.array().cast("array<string>").alias("signs"), F.lit(0.0).alias("weight"))
+        taught = taught.select(F.pmod(F.xxhash64("signs"), F.lit(parts)).alias("part"), "signs", (F.col("n") * each * parts).alias("weight"))
+        known, place = self.known, {g: i for i, g in enumerate(self.vocabulary)}
+
+        def regression(prose: pd.DataFrame) -> pd.DataFrame:
+            examples = known + sorted((0, tuple(signs), weight) for signs, weight in zip(prose["signs"], prose["weight"]))
+            x = np.zeros((len(examples), len(place)))
+            for i, (_, signs, _) in enumerate(examples):
+                x[i, [place[g] for g in signs]] = 1
+            w = fit(x, np.array([label for label, *_ in examples]), np.array([weight for *_, weight in examples]))
+            return pd.DataFrame({"i": np.arange(w.size), "w": w.ravel()})
+
+        prepare_workers(spark)
+        fitted = taught.union(empty).groupBy("part").applyInPandas(regression, "i long, w double")
+        means = fitted.groupBy("i").agg(F.avg("w")).orderBy("i").collect()
+        self.weights = np.array([w for _, w in means]).reshape(-1, len(FAMILIES))
+
+        p = F.array_max(F.slice(self.probabilities(F.col("signs")), 2, len(FAMILIES)))
+        held_back = computed_once(kinds.where("not taught"), p=p)
+        bins = held_back.groupBy(F.floor(F.col("p") * BINS).alias("bin")).agg(F.max("p"), F.sum("n")).orderBy(F.desc("bin")).collect()
+        alarms, self.least = int(FALSE_ALARMS * sizes.get(False, 0)), LEAST_PROBABILITY
+        for _, highest, n in bins:
+            alarms -= n
+            if alarms < 0:
+                self.least = float(np.clip(highest, LEAST_PROBABILITY, 0.9))
+                break
 
     def signs(self, grams: Column) -> Column:
         """The n-grams that the model knows, each once."""
@@ -211,7 +240,7 @@ class LicenceModel:
         """The probability of each family, as an array in the order of ``FAMILIES``."""
 
         def numbers(values) -> Column:
-            return F.array(*(F.lit(float(v)) for v in values))
+            return F.expr(f"array({', '.join(f'{v:.17g}D' for v in values)})")
 
         useful = [(g, w) for g, w in zip(self.vocabulary, self.weights) if w.any()]
         weight = F.create_map(*[x for g, w in useful for x in (F.lit(g), numbers(w))])
@@ -232,19 +261,20 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     sure of the family or no template of it is close enough. Other paragraphs, and null or
     empty texts, have no row. Repeated rows give repeated notices.
     """
-    model = LicenceModel(docs)
-    signed = computed_once(with_ngrams(paragraphs(docs)), signs=model.signs(F.col("grams")))
+    model = LicenceModel(docs.sparkSession)
+    described = model.described(docs)
+    model.train(described)
     # a paragraph without any sign is none
-    scored = computed_once(signed.where(F.size("signs") > 0), p=model.probabilities(F.col("signs")))
+    scored = computed_once(described.where(F.size("signs") > 0), p=model.probabilities(F.col("signs")))
     best = F.array_max(F.slice("p", 2, len(FAMILIES)))
     name = F.element_at(F.array(*map(F.lit, FAMILIES)), F.array_position("p", best).cast("int"))
-    likely = scored.select("doc_id", "paragraph", "body", "grams", best.alias("probability"), name.alias("likely"), F.col("p")[0].alias("none")).where("none < 0.5")
+    likely = scored.select("doc_id", "paragraph", "body", "signs", "n_grams", best.alias("probability"), name.alias("likely"), F.col("p")[0].alias("none")).where("none < 0.5")
     templates = F.create_map(*[
         x for family, own in model.templates.items() for x in (F.lit(family), F.array(*[F.array(*map(F.lit, t)) for t in own]))
     ])
     shared = F.transform(
         templates[F.col("likely")],
-        lambda t: F.size(F.array_intersect("grams", t)) / F.least(F.size(t), F.size(F.array_distinct("grams"))),
+        lambda t: F.size(F.array_intersect("signs", t)) / F.least(F.size(t), F.col("n_grams")),
     )
     confirmed = (F.col("probability") >= model.least) & (F.col("similarity") >= LEAST_SHARED)
     return likely.withColumn("similarity", F.array_max(shared)).select(

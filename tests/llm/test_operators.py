@@ -187,6 +187,19 @@ def test_licence_notices_need_no_special_word(spark):
     assert found == {0: "all-rights-reserved", 1: "gpl", 2: "cc-by"}
 
 
+def test_licence_model_learns_from_every_paragraph(spark):
+    # made-up prose; a phrase that notices have too stands in more documents than any of its other words
+    texts = [f"{i} trees and {i * 7} birds" for i in range(1500)] + [f"You may not use gate {i}.\nGate {i}" for i in range(1500)]
+    model = licences.LicenceModel(spark)
+    described = model.described(docs(spark, texts))
+    taught = described.where("key % 2 = 0 and size(signs) > 0").count()
+    assert described.count() == 4500 and described.where("size(signs) > 0").count() == 1500 and taught > 500
+    before = model.known[:]
+    model.train(described)
+    row = described.where("size(signs) > 0").select(model.probabilities(described["signs"]).alias("p")).distinct().collect()
+    assert len(row) == 1 and row[0].p[0] > 0.9 and model.known == before
+
+
 def test_repeated_passages(spark):
     shared = words(8, 60)
     texts = [" ".join(words(10 + i, 70) + (shared if i < 3 else shared[:30]) + words(30 + i, 50)) for i in range(5)]
