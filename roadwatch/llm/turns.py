@@ -31,9 +31,13 @@ def ordered_turns(turns: DataFrame) -> DataFrame:
 
 def in_passes(rows: DataFrame, key: str, order: str, step, schema: str) -> DataFrame:
     """``mapInPandas`` with ``step`` over rows that arrive grouped by ``key`` and sorted by
-    ``order``. A group passes through its task in batches and never stands there whole."""
+    ``order``. A group passes through its task in batches and never stands there whole.
+
+    The rows are dealt by a hash of the key. A plain ``repartition(key)`` is left out of the plan
+    where both sides of a union are dealt by the key already, and their partitions need not match.
+    """
     prepare_workers(rows.sparkSession, BATCH_ROWS)
-    return rows.repartition(key).sortWithinPartitions(key, order).mapInPandas(step, schema)
+    return rows.repartition(F.xxhash64(key)).sortWithinPartitions(key, order).mapInPandas(step, schema)
 
 
 def runs(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[object, bool, pd.DataFrame, slice]]:

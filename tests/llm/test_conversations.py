@@ -139,3 +139,12 @@ def test_trie_of_few_conversations(spark):
     assert found_trie(spark, []) == {}
     assert found_trie(spark, [], [7, 4]) == trie_of({4: [], 7: []})
     assert found_trie(spark, [(1, 0, "user", "hi")] * 2) == trie_of({1: [("user", "hi")] * 2})
+
+
+def test_conversations_named_apart_from_their_turns_count_once(spark):
+    # made-up turns: enough text for several partitions, while the ids alone fill only one
+    text = "concat_ws('', transform(sequence(1, 40), i -> sha2(string(id * 100 + i), 512))) AS text"
+    turns = spark.range(3000).repartition(4).selectExpr("id AS conv_id", "0 AS turn", "'user' AS role", text)
+    root = prefix_trie(turns, turns.select("conv_id")).where("depth = 0").first()
+    assert (root.n_convs, root.n_children, root.n_leaves) == (3000, 3000, 3000)
+    assert root.ends_sha256 == hashlib.sha256(b"").hexdigest()
