@@ -32,8 +32,6 @@ SEGMENT_ROWS_CONF = "roadwatch.timeline.segmentRows"
 DEFAULT_SEGMENT_ROWS = 1_000_000
 SHARES = 1000
 
-_LONG_MIN = -(2**63)
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -78,17 +76,24 @@ def hot_keys(df: DataFrame, keys: Sequence[str], order) -> HotKeys:
 
 def with_segments(df: DataFrame, order, hot: HotKeys) -> DataFrame:
     """Adds ``_seg`` (0 for ordinary keys) and ``_hot``. The segment is a monotone
-    function of (key, order), so rows and shifted probe points agree on it."""
+    function of (key, order)."""
     if hot.count == 0:
         return df.withColumns({"_seg": F.lit(0).cast("long"), "_hot": F.lit(False)})
     o = F.col(order) if isinstance(order, str) else order
-    df = df.withColumn("_at", o.cast("long"))
+    joined = _with_cuts(df.withColumn("_at", o.cast("long")), hot)
+    return joined.withColumns({"_seg": _segment(F.col("_at")), "_hot": F.col("_cuts").isNotNull()}).drop("_cuts", "_at")
+
+
+def _with_cuts(df: DataFrame, hot: HotKeys) -> DataFrame:
+    """Adds ``_cuts``, the segment edges of a row's key, NULL for ordinary keys."""
     same = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(hot.keys)]
-    joined = df.join(F.broadcast(hot.frame), same, "left")
-    seg = F.size(F.filter("_cuts", lambda cut: cut < F.col("_at")))
-    return joined.withColumns(
-        {"_seg": F.when(F.col("_cuts").isNotNull(), seg).otherwise(0).cast("long"), "_hot": F.col("_cuts").isNotNull()}
-    ).drop(*[f"_hk{i}" for i in range(len(hot.keys))], "_cuts", "_at")
+    return df.join(F.broadcast(hot.frame), same, "left").drop(*[f"_hk{i}" for i in range(len(hot.keys))])
+
+
+def _segment(at: Column) -> Column:
+    """The segment that the order value ``at`` falls in, among the row's ``_cuts``."""
+    inside = F.size(F.filter("_cuts", lambda cut: cut < at))
+    return F.when(F.col("_cuts").isNotNull(), inside).otherwise(0).cast("long")
 
 
 def lag_within(
@@ -191,68 +196,31 @@ def sum_between(
     expression (NULL as 0) over rows of the same key with order in ``[o + lower,
     o + upper]``, and ``count_name``, the number of such rows.
 
-    Works from running totals read at the two shifted points, so the cost is linear in
-    the rows however dense a key is (a sliding frame would re-aggregate every frame).
+    Each sum is the difference of two running totals, which take every row in once, so the
+    cost is linear in the rows however dense a key is (a sliding frame would re-aggregate
+    every frame). A row of a hot key also goes to the other segments whose rows it counts for.
     """
-    names = list(values)
-    cols = df.columns
     if hot is None:
         hot = hot_keys(df, keys, order)
     o = F.col(order).cast("long")
-    vals = [F.coalesce(e.cast("long"), F.lit(0)) for e in values.values()]
-    zero = F.lit(0).cast("long")
-
-    def point(kind: int, at: Column, row, carried) -> Column:
-        return F.struct(
-            at.alias("_o"),
-            F.lit(kind).alias("_kind"),
-            row.alias("_row"),
-            *[v.alias(f"_v_{n}") for n, v in zip(names, carried)],
-            (F.lit(1) if kind == 1 else F.lit(0)).cast("long").alias("_v__n"),
-        )
+    sums = {n: F.coalesce(e.cast("long"), F.lit(0)) for n, e in values.items()} | {count_name: F.lit(1).cast("long")}
+    rows = df.withColumns({"_o": o} | {f"_v_{n}": v for n, v in sums.items()})
+    parts = list(keys)
+    if hot.count:
+        rows = _with_cuts(rows, hot)
+        own, reached = _segment(F.col("_o")), F.sequence(_segment(F.col("_o") - upper), _segment(F.col("_o") - lower))
+        rows = rows.withColumn("_own", own).withColumn("_seg", F.explode(F.array_union(F.array("_own"), reached))).drop("_cuts")
+        parts.append("_seg")
+    w = Window.partitionBy(*parts).orderBy("_o")
 
-    # Each row becomes itself plus a probe at each bound. At an equal order value a lower
-    # probe sorts before the data (exclusive of it) and an upper probe after it (inclusive).
-    no_row = F.lit(None).cast(df.select(F.struct(*cols).alias("r")).schema["r"].dataType)
-    points = F.array(
-        point(0, o + F.lit(lower), no_row, [zero] * len(names)),
-        point(1, o, F.struct(*cols), vals),
-        point(2, o + F.lit(upper), no_row, [zero] * len(names)),
-    )
-    rows = df.select(*keys, o.alias("_origin"), F.explode(points).alias("_p")).select(*keys, "_origin", "_p.*")
-    seg = with_segments(rows, "_o", hot)
-    all_names = names + ["_n"]
-    # Probes carry zero values, so totals over all hot rows give every segment that holds
-    # a probe (even one without data) the totals of the segments before it.
-    full = seg
+    def between(name: str) -> Column:
+        upto, before = (F.sum(f"_v_{name}").over(w.rangeBetween(Window.unboundedPreceding, end)) for end in (upper, lower - 1))
+        return F.coalesce(upto, F.lit(0)) - F.coalesce(before, F.lit(0))
+
+    rows = rows.select("*", *[between(n).alias(n) for n in sums])
     if hot.count:
-        ghosts = _prefix_ghosts(seg.where(F.col("_hot")), keys, all_names)
-        ghosts = ghosts.withColumn("_o", F.lit(_LONG_MIN)).withColumn("_kind", F.lit(-1))
-        full = seg.unionByName(ghosts, allowMissingColumns=True)
-    w = (
-        Window.partitionBy(*keys, "_seg")
-        .orderBy("_o", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    cum = full.select(
-        *keys,
-        "_kind",
-        "_origin",
-        "_row",
-        *[F.sum(f"_v_{n}").over(w).alias(f"_s_{n}") for n in all_names],
-    ).where(F.col("_kind") >= 0)
-
-    def diff(n: str) -> Column:
-        up = F.sum(F.when(F.col("_kind") == 2, F.col(f"_s_{n}")))
-        low = F.sum(F.when(F.col("_kind") == 0, F.col(f"_s_{n}")))
-        return F.coalesce(up, F.lit(0)) - F.coalesce(low, F.lit(0))
-
-    out = cum.groupBy(*keys, "_origin").agg(
-        F.max(F.when(F.col("_kind") == 1, F.col("_row"))).alias("_row"),
-        *[diff(n).alias(n) for n in names],
-        diff("_n").alias(count_name),
-    )
-    return out.select(*[F.col(f"_row.{c}").alias(c) for c in cols], *names, count_name)
+        rows = rows.where(F.col("_seg") == F.col("_own"))
+    return rows.select(*df.columns, *sums)
 
 
 def _prefix_ghosts(hot_rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:

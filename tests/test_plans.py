@@ -47,3 +47,11 @@ def test_live_queries_look_for_hot_plates_in_recent_rows_only(spark, monkeypatch
     J.banned_vehicles_job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     plans = [df._jdf.queryExecution().executedPlan().toString() for df in seen]
     assert plans and all("GreaterThanOrEqual(event_time" in p for p in plans)
+
+
+@pytest.mark.parametrize("job", [J.rolling_risk_job], ids=lambda j: j.__name__)
+def test_windowed_sums_shuffle_no_more_than_motion(spark, job):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan, motion = (j(spark, d)._jdf.queryExecution().executedPlan().toString() for j in (job, J.trailing_job))
+    assert "Generate" not in plan
+    assert plan.count("Exchange hashpartitioning") == motion.count("Exchange hashpartitioning")
