@@ -49,7 +49,7 @@ def test_live_queries_look_for_hot_plates_in_recent_rows_only(spark, monkeypatch
     assert plans and all("GreaterThanOrEqual(event_time" in p for p in plans)
 
 
-@pytest.mark.parametrize("job", [J.rolling_risk_job], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [J.rolling_risk_job, J.risk_events_job], ids=lambda j: j.__name__)
 def test_windowed_sums_shuffle_no_more_than_motion(spark, job):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     plan, motion = (j(spark, d)._jdf.queryExecution().executedPlan().toString() for j in (job, J.trailing_job))
