@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +49,13 @@ def roads_per_vehicle(readings: DataFrame) -> DataFrame:
 
 
 def approx_roads_per_vehicle(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct roads per plate, for histories too large to
-    keep exact (plate, road) sets. ``rsd`` is the relative standard deviation: 0.02 keeps
-    about 95% of plates within 4% while each plate's sketch stays near 3 KB (0.01 would
-    quadruple it)."""
+    """HyperLogLog estimate of distinct roads per plate, for histories too large to keep exact
+    (plate, road) sets. ``rsd`` bounds the relative standard deviation: 0.02 keeps about 95%
+    of plates within 4%. A sketch grows with the roads it has seen, so that a plate with few
+    roads takes a few bytes, and at most 4 KB at 0.02 (0.01 would quadruple it)."""
+    registers = math.ceil(2 * math.log2(1.04 / rsd))  # the base 2 logarithm of their number
     return readings.where(F.col("road").isNotNull()).groupBy("plate").agg(
-        F.approx_count_distinct("road", rsd).cast("double").alias("n_roads_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("road", F.lit(registers))).cast("double").alias("n_roads_est")
     )
 
 

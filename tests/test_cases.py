@@ -220,6 +220,15 @@ def test_sum_between_matches_brute_force(spark, segment_rows):
         spark.conf.unset("roadwatch.timeline.segmentRows")
 
 
+def test_approx_roads_of_few_are_exact(spark):
+    from roadwatch.operators.stats import approx_roads_per_vehicle
+
+    # 20,000 plates, each on two of 1,000 roads
+    other = "(id div 2 + id % 2 * (1 + id div 2000 * 37)) % 1000"
+    rows = spark.range(40_000).selectExpr("string(id div 2) AS plate", f"concat('BR-', {other}) AS road")
+    assert approx_roads_per_vehicle(rows).where("n_roads_est <> 2").count() == 0
+
+
 def test_approx_roads_within_error(spark):
     import os
 
