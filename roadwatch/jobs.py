@@ -94,7 +94,8 @@ def vehicle_motion_corrected_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 
 
 def previous_readings_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return M.previous_readings(readings(_log(spark, data_dir), as_of))
+    log = _log(spark, data_dir)
+    return M.previous_readings(readings(log, as_of), hot_plates(log))
 
 
 def speed_job(spark, data_dir, *, as_of=REPORT_AS_OF):

@@ -55,3 +55,16 @@ def test_windowed_sums_shuffle_no_more_than_motion(spark, job):
     plan, motion = (j(spark, d)._jdf.queryExecution().executedPlan().toString() for j in (job, J.trailing_job))
     assert "Generate" not in plan
     assert plan.count("Exchange hashpartitioning") == motion.count("Exchange hashpartitioning")
+
+
+HISTORY_JOBS = [J.previous_readings_job]
+
+
+@pytest.mark.parametrize("job", HISTORY_JOBS, ids=lambda j: j.__name__)
+def test_history_queries_count_hot_plates_before_removing_copies(spark, monkeypatch, job):
+    from roadwatch.operators import readings as R
+
+    seen = []
+    monkeypatch.setattr(R, "hot_keys", lambda df, keys, order: seen.append(df) or R.HotKeys(tuple(keys), 0))
+    job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert seen and not any("Exchange" in df._jdf.queryExecution().executedPlan().toString() for df in seen)
