@@ -299,12 +299,12 @@ def vehicle_trips_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 
 def fines_ledger_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):
     """Every vehicle's fines, kept as a written table."""
-    ledger = H.fines_ledger(_all_readings(spark, data_dir, as_of))
+    ledger = H.fines_ledger(_all_readings(spark, data_dir, as_of), hot=_hot_in_all(spark, data_dir))
     return spark.read.parquet(write_new(ledger, os.path.join(out_dir or work_dir(spark, "fines"), "ledger")))
 
 
 def road_hours_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
-    return H.road_hours(M.vehicle_motion(_all_readings(spark, data_dir, as_of), rules))
+    return H.road_hours(M.vehicle_motion(_all_readings(spark, data_dir, as_of), rules, hot=_hot_in_all(spark, data_dir)))
 
 
 def shared_plates_job(spark, data_dir, *, as_of=REPORT_AS_OF):
@@ -312,7 +312,8 @@ def shared_plates_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 
 
 def road_hotspots_job(spark, data_dir, *, rules: Rules = LITERAL):
-    return H.road_hotspots(upsert_readings(table(spark, data_dir, "position_history")), rules)
+    history = table(spark, data_dir, "position_history")
+    return H.road_hotspots(upsert_readings(history), rules, hot=hot_plates(history))
 
 
 def restate_road_days_job(spark, data_dir, *, rules: Rules = LITERAL, out_dir: str | None = None):
