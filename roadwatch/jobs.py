@@ -283,8 +283,8 @@ def dangerous_vehicles_corrected_job(spark, data_dir, *, as_of=REPORT_AS_OF):
 # ---------------------------------------------------------------- whole histories
 
 
-def _all_readings(spark, data_dir, as_of):
-    return all_readings(_log(spark, data_dir), table(spark, data_dir, "position_history"), as_of)
+def _all_readings(spark, data_dir, as_of, **columns):
+    return all_readings(_log(spark, data_dir), table(spark, data_dir, "position_history"), as_of, **columns)
 
 
 def _hot_in_all(spark, data_dir):
@@ -294,7 +294,7 @@ def _hot_in_all(spark, data_dir):
 
 
 def vehicle_trips_job(spark, data_dir, *, as_of=REPORT_AS_OF):
-    return H.vehicle_trips(_all_readings(spark, data_dir, as_of))
+    return H.vehicle_trips(_all_readings(spark, data_dir, as_of, values=["road", "pos"]), hot=_hot_in_all(spark, data_dir))
 
 
 def fines_ledger_job(spark, data_dir, *, as_of=REPORT_AS_OF, out_dir: str | None = None):

@@ -31,17 +31,17 @@ def vehicle_trips(readings: DataFrame, *, gap_s: float = TRIP_GAP_S, hot=None) -
     in position (a wrap at the road's end or a glitch) adds nothing.
     """
     hot = hot_plates(readings) if hot is None else hot
-    rows = readings.select("plate", "event_time", "road", "pos", micros("event_time").alias("_us"))
+    rows = readings.select("plate", "road", "pos", micros("event_time").alias("_us"))
     rows = timeline.lag_within(rows, ["plate"], "_us", ["_us", "road", "pos"], depth=1, hot=hot)
     starts = F.coalesce(F.col("_us") - F.col("_us_lag1") >= seconds_to_micros(gap_s), F.lit(True))
     moved = F.col("pos").cast("long") - F.col("pos_lag1")
     counts = ~starts & (F.col("road") == F.col("road_lag1")) & (moved > 0)
-    rows = rows.select("plate", "event_time", "_us", "road", starts.alias("_starts"), F.when(counts, moved).otherwise(0).alias("_moved"))
+    rows = rows.select("plate", "_us", "road", starts.alias("_starts"), F.when(counts, moved).otherwise(0).alias("_moved"))
     rows = timeline.running_sum(rows, ["plate"], "_us", {"_trip": F.col("_starts").cast("int")}, hot=hot)
-    on_road = F.when(F.col("road").isNotNull(), F.col("event_time"))
+    on_road = F.when(F.col("road").isNotNull(), F.col("_us"))
     return rows.groupBy("plate", "_trip").agg(
-        F.min("event_time").alias("trip_start"),
-        F.max("event_time").alias("trip_end"),
+        ts_micros(F.min("_us")).alias("trip_start"),
+        ts_micros(F.max("_us")).alias("trip_end"),
         F.count(F.lit(1)).alias("n_readings"),
         F.min_by("road", on_road).alias("first_road"),
         F.max_by("road", on_road).alias("last_road"),

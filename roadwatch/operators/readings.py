@@ -26,25 +26,19 @@ QUALIFY row_number() OVER (PARTITION BY plate, event_time ORDER BY arrival_seq D
 """
 
 
-def upsert_readings(log: DataFrame, version: Column | None = None) -> DataFrame:
+def upsert_readings(log: DataFrame, version: Column | None = None, values: list[str] = _VALUE_COLUMNS) -> DataFrame:
     """One row per (plate, event_time), the row with the greatest ``version``, which is
-    its arrival_seq unless given.
+    its arrival_seq unless given. ``values`` are the other columns to keep.
 
     A grouped ``max_by`` rather than a window: the partial aggregate collapses repeated
     copies on the map side, so a key with many redeliveries never lands whole in one task.
     Re-running on its own output changes nothing.
     """
-    latest = F.max_by(F.struct(*[F.col(c) for c in _VALUE_COLUMNS]), F.col("arrival_seq") if version is None else version)
+    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("arrival_seq") if version is None else version)
     return (
         log.groupBy("plate", "event_time")
         .agg(latest.alias("_r"))
-        .select(
-            F.col("_r.arrival_seq").alias("arrival_seq"),
-            "event_time",
-            F.col("_r.road").alias("road"),
-            "plate",
-            *[F.col(f"_r.{c}").alias(c) for c in ["lane", "pos", "road_length", "speed_limit"]],
-        )
+        .select(*[F.col(f"_r.{c}").alias(c) if c in values else c for c in READING_COLUMNS if c in ("event_time", "plate", *values)])
     )
 
 
@@ -98,10 +92,10 @@ def hot_plates(log: DataFrame, as_of=None, since_us: int | None = None) -> HotKe
     return hot_keys(log, ["plate"], micros("event_time"))
 
 
-def all_readings(log: DataFrame, history: DataFrame, as_of) -> DataFrame:
-    """Stored readings of the recent log and the older history together, up to ``as_of``.
-    Where both hold a (plate, event_time), the log's row wins."""
+def all_readings(log: DataFrame, history: DataFrame, as_of, values: list[str] = _VALUE_COLUMNS) -> DataFrame:
+    """Stored readings of the recent log and the older history together, up to ``as_of``, with
+    the columns ``values``. Where both hold a (plate, event_time), the log's row wins."""
     columns = ["plate", "event_time", *_VALUE_COLUMNS]
     rows = log.select(*columns, F.lit(1).alias("_recent")).unionByName(history.select(*columns, F.lit(0).alias("_recent")))
     rows = rows.where(F.col("event_time") <= ts_micros(to_micros(as_of)))
-    return upsert_readings(rows, F.struct("_recent", "arrival_seq"))
+    return upsert_readings(rows, F.struct("_recent", "arrival_seq"), values)

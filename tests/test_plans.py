@@ -57,7 +57,7 @@ def test_windowed_sums_shuffle_no_more_than_motion(spark, job):
     assert plan.count("Exchange hashpartitioning") == motion.count("Exchange hashpartitioning")
 
 
-HISTORY_JOBS = [J.previous_readings_job, J.fines_ledger_job, J.road_hours_job, J.road_hotspots_job]
+HISTORY_JOBS = [J.previous_readings_job, J.vehicle_trips_job, J.fines_ledger_job, J.road_hours_job, J.road_hotspots_job]
 
 
 @pytest.mark.parametrize("job", HISTORY_JOBS, ids=lambda j: j.__name__)
