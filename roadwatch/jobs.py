@@ -27,7 +27,7 @@ from roadwatch.operators.dashboard import KPI_HISTORY_SQL, KPI_RANGE_SQL, READ_R
 from roadwatch.operators.enrich import VEHICLE_MODELS_SQL
 from roadwatch.operators.motion import PREVIOUS_READINGS_SQL, VEHICLE_MOTION_CORRECTED_SQL, VEHICLE_MOTION_SQL
 from roadwatch.operators.readings import READING_COLUMNS, READINGS_SQL, all_readings, hot_plates, readings, upsert_readings
-from roadwatch.operators.timeline import hot_keys
+from roadwatch.operators.timeline import hot_apart, hot_keys
 from roadwatch.plans import ingest as I
 from roadwatch.plans import replay as RP
 from roadwatch.plans import reports as RE
@@ -248,18 +248,18 @@ def banned_vehicles_corrected_job(spark, data_dir, *, as_of=REPORT_AS_OF):
     return banned_vehicles_rows(spark, data_dir, as_of=as_of, rules=CORRECTED)
 
 
-def risk_events_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
+def _risk(spark, data_dir, score, as_of, rules: Rules):
+    """The motion of the risk lookback as ``score`` rates it, busy plates apart from the others."""
     log = live_log(spark, data_dir, as_of)
-    hot = hot_plates(log)
-    rows = S.risk_rows(log, as_of, rules, hot=hot)
-    return S.risk_events(rows, rules, hot=hot).select("plate", "event_time", "risk_counter")
+    return hot_apart(log, hot_plates(log), lambda part, hot: score(S.risk_rows(part, as_of, rules, hot=hot), rules, hot=hot))
+
+
+def risk_events_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
+    return _risk(spark, data_dir, S.risk_events, as_of, rules).select("plate", "event_time", "risk_counter")
 
 
 def rolling_risk_job(spark, data_dir, *, as_of=REPORT_AS_OF, rules: Rules = LITERAL):
-    log = live_log(spark, data_dir, as_of)
-    hot = hot_plates(log)
-    rows = S.risk_rows(log, as_of, rules, hot=hot)
-    scored = S.rolling_risk(rows, rules, hot=hot)
+    scored = _risk(spark, data_dir, S.rolling_risk, as_of, rules)
     return scored.select("plate", "event_time", "risk_counter", "risk_i", "dangerous_driving")
 
 

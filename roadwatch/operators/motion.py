@@ -120,7 +120,7 @@ def motion_since(
     ``vehicle_motion`` restricted to them, computed from the recent readings and each
     plate's two readings before the cut only."""
     hot = hot_plates(log, as_of, since_us) if hot is None else hot
-    rows = with_previous(tail_readings(log, as_of, since_us, inclusive=inclusive), hot)
+    rows = with_previous(tail_readings(log, as_of, since_us, inclusive=inclusive, by_plate=hot.count == 0), hot)
     return motion_select(rows.where(~F.col("_context")), rules)
 
 

@@ -48,7 +48,7 @@ def readings(log: DataFrame, as_of) -> DataFrame:
     return upsert_readings(log.where(F.col("event_time") <= ts_micros(to_micros(as_of))))
 
 
-def tail_readings(log: DataFrame, as_of, since_us: int, *, inclusive: bool = False, context: int = 2) -> DataFrame:
+def tail_readings(log: DataFrame, as_of, since_us: int, *, inclusive: bool = False, context: int = 2, by_plate: bool = False) -> DataFrame:
     """Readings after ``since_us`` (at or after it when ``inclusive``), plus each plate's
     ``context`` latest readings before that point, flagged ``_context``.
 
@@ -57,11 +57,15 @@ def tail_readings(log: DataFrame, as_of, since_us: int, *, inclusive: bool = Fal
     readings of its own share of a plate, so little is shuffled. Copies of a
     reading tie in that step; they are spread over ``COPY_SHARES`` groups and merged
     before the plate's last rows are picked.
+
+    With ``by_plate``, the recent rows are shuffled by plate before their copies are merged, so
+    later windows over a plate need no other shuffle. That is for logs without very busy plates.
     """
     upto = ts_micros(to_micros(as_of))
     since = ts_micros(since_us)
     in_tail = (F.col("event_time") >= since) if inclusive else (F.col("event_time") > since)
-    recent = upsert_readings(log.where((F.col("event_time") <= upto) & in_tail))
+    recent = log.where((F.col("event_time") <= upto) & in_tail)
+    recent = upsert_readings(recent.repartition("plate") if by_plate else recent)
     before = last_readings(log.where((F.col("event_time") <= upto) & ~in_tail), context)
     return recent.withColumn("_context", F.lit(False)).unionByName(before.withColumn("_context", F.lit(True)))
 

@@ -20,7 +20,7 @@ that one task may always hold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -96,6 +96,16 @@ def _segment(at: Column) -> Column:
     return F.when(F.col("_cuts").isNotNull(), inside).otherwise(0).cast("long")
 
 
+def hot_apart(df: DataFrame, hot: HotKeys, compute: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
+    """``compute(rows, hot)`` of all rows, for a computation that keeps to one key. Only the rows
+    of hot keys go through the steps that split them; all others are computed without hot keys."""
+    if hot.count == 0:
+        return compute(df, hot)
+    same = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(hot.keys)]
+    rest, busy = (df.join(F.broadcast(hot.frame), same, how) for how in ("left_anti", "left_semi"))
+    return compute(rest, HotKeys(hot.keys, 0)).unionByName(compute(busy, hot))
+
+
 def lag_within(
     df: DataFrame,
     keys: Sequence[str],

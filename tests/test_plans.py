@@ -5,6 +5,7 @@ import os
 import pytest
 
 from roadwatch import jobs as J
+from tests.helpers import make_log
 
 JOBS = [J.vehicle_motion_job, J.over_speed_rows, J.banned_vehicles_rows, J.rolling_risk_job, J.driving_status_rows,
         J.road_stats_rows, J.vehicle_trips_job, J.road_hours_job, J.shared_plates_job, J.road_hotspots_job, J.kpi_history_job, J.kpi_timeline_job, J.parse_messages_job]
@@ -68,3 +69,21 @@ def test_history_queries_count_hot_plates_before_removing_copies(spark, monkeypa
     monkeypatch.setattr(R, "hot_keys", lambda df, keys, order: seen.append(df) or R.HotKeys(tuple(keys), 0))
     job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert seen and not any("Exchange" in df._jdf.queryExecution().executedPlan().toString() for df in seen)
+
+
+@pytest.mark.parametrize("job", [J.rolling_risk_job, J.risk_events_job], ids=lambda j: j.__name__)
+def test_only_busy_plates_are_split(spark, scratch_dir, monkeypatch, job):
+    from roadwatch.operators import timeline
+
+    rows = [("AAA0A00", -300 + 3 * k, 7 * k % 90, k % 2) for k in range(90)] + [(f"00{k % 5}", -280 + 9 * k, 3 * k, k % 3) for k in range(25)]
+    rows += [("001", -20_000, 5), ("AAA0A00", -20_000, 5), ("001", -271, 8), ("AAA0A00", -297, 8)]  # before the lookback, and corrections
+    make_log(spark, rows).write.parquet(os.path.join(scratch_dir, "position_log.parquet"))
+    whole = sorted(map(tuple, job(spark, scratch_dir).collect()))
+    split, with_cuts = [], timeline._with_cuts
+    monkeypatch.setattr(timeline, "_with_cuts", lambda df, hot: split.append(df) or with_cuts(df, hot))
+    spark.conf.set(timeline.SEGMENT_ROWS_CONF, "20")
+    try:
+        assert sorted(map(tuple, job(spark, scratch_dir).collect())) == whole
+        assert split and all({r["plate"] for r in df.select("plate").collect()} == {"AAA0A00"} for df in split)
+    finally:
+        spark.conf.unset(timeline.SEGMENT_ROWS_CONF)
